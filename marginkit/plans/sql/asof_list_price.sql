@@ -1,0 +1,2 @@
+-- List price in force on each costed line's order date.
+SELECT order_number, invoice_number, supplier, clean_supplier, line_category, line_quantity, mspn, order_date, list_price FROM priced

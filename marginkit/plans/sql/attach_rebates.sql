@@ -1,0 +1,6 @@
+-- Every matching rebate term and agreement of each costed line.
+SELECT c.order_number, c.invoice_number, c.supplier, c.clean_supplier, c.line_category,
+       c.line_quantity, c.reference_id, d.rebate_agreement_number, d.max_rebate_pct,
+       d.max_rebate_amount, d.rebate_status, d.rebate_start_date, d.rebate_end_date
+FROM shipping_costs c
+LEFT JOIN rebate_dictionary d ON c.reference_id = d.reference_id

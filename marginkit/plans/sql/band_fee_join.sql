@@ -1,0 +1,3 @@
+-- Zone fee lookup of each costable line.
+SELECT order_number, invoice_number, supplier, clean_supplier, line_category, line_quantity, customer_fsa, rim_diameter, clean_warehouse, supplier_delivery_fee_per_tyre
+FROM fee_matched

@@ -1,0 +1,2 @@
+-- Commercial margin percent of each enriched line.
+SELECT order_number, invoice_number, supplier, clean_supplier, line_category, line_quantity, revenue, total_cost, net_profit, net_margin_pct FROM costed

@@ -1,0 +1,6 @@
+-- Customer delivery charge net of contribution, and the contribution total.
+SELECT order_number, invoice_number, supplier, clean_supplier, line_category, line_quantity,
+       CAST(coalesce(line_quantity, 0) * (coalesce(delivery_shipping_fee_per_tire_excl_taxes, 0)
+            - coalesce(delivery_contribution_fee_per_tire_excl_taxes, 0)) AS DECIMAL(18,6)) AS delivery_customer_charge,
+       CAST(coalesce(line_quantity, 0) * coalesce(delivery_contribution_fee_per_tire_excl_taxes, 0) AS DECIMAL(18,6)) AS delivery_contribution_total
+FROM costable_sales

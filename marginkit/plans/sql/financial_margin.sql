@@ -1,0 +1,4 @@
+-- Rebate-inclusive profit and margin of each line and matched agreement.
+SELECT order_number, invoice_number, supplier, clean_supplier, line_category, line_quantity, rebate_agreement_number, financial_revenue, total_cost, financial_net_profit,
+       financial_net_margin_pct
+FROM financial

@@ -1,0 +1,2 @@
+-- Rebate-inclusive revenue of each line and matched agreement.
+SELECT order_number, invoice_number, supplier, clean_supplier, line_category, line_quantity, rebate_agreement_number, revenue, rebate_amount, financial_revenue FROM financial

@@ -1,0 +1,5 @@
+-- Flat per-unit shipping charge of each costable line.
+SELECT c.order_number, c.invoice_number, c.supplier, c.clean_supplier, c.line_category,
+       c.line_quantity, r.base_shipping_charge_per_tyre
+FROM costable_sales c
+LEFT JOIN stage_supplier_rates r ON c.clean_supplier = r.clean_supplier

@@ -1,0 +1,2 @@
+-- Total cost of each enriched line.
+SELECT order_number, invoice_number, supplier, clean_supplier, line_category, line_quantity, total_cost FROM costed

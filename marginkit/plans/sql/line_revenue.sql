@@ -1,0 +1,2 @@
+-- Commercial revenue of each enriched line.
+SELECT order_number, invoice_number, supplier, clean_supplier, line_category, line_quantity, revenue FROM costed

@@ -1,0 +1,4 @@
+-- Postal zone of every staged sales line.
+SELECT order_number, invoice_number, customer_postal_code,
+       upper(left(replace(coalesce(customer_postal_code, ''), ' ', ''), 3)) AS customer_fsa
+FROM stage_sales

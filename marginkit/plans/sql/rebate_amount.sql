@@ -1,0 +1,2 @@
+-- Rebate earned by each line and matched agreement.
+SELECT order_number, invoice_number, supplier, clean_supplier, line_category, line_quantity, rebate_agreement_number, rebate_eligible, rebate_amount FROM rebated

@@ -1,0 +1,4 @@
+-- Rebate eligibility of each line and matched agreement.
+SELECT order_number, invoice_number, supplier, clean_supplier, line_category, line_quantity, rebate_agreement_number, rebate_status, order_date, rebate_start_date,
+       rebate_end_date, max_rebate_pct, max_rebate_amount, list_price, rebate_eligible
+FROM eligible

@@ -1,0 +1,21 @@
+"""Every named relation of the build equals its reference SQL on the small tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from marginkit.plans.build import RELATION_NAMES, NetMarginBuild
+from marginkit.plans.reference_sql import reference_sql
+from marginkit.sources.feeds import read_feeds
+from tests.compare import assert_same_bag
+
+
+@pytest.fixture(scope="module")
+def built(spark, sf_dir):
+    return NetMarginBuild(read_feeds(spark, sf_dir))
+
+
+@pytest.mark.parametrize("name", RELATION_NAMES)
+def test_relation_matches_reference_sql(built, duck, name):
+    n = assert_same_bag(built.relation(name), duck, reference_sql(name))
+    assert n >= 0
