@@ -6,6 +6,8 @@ whole-stage code generation; none needs Python at run time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -109,3 +111,9 @@ def margin_pct(
 def month_start(c: str | Column) -> Column:
     """First day of the date's month."""
     return F.trunc(col(c), "month")
+
+
+def wall_clock(at: dt.datetime | str) -> Column:
+    """A zone-free timestamp literal (landing stamps carry no time zone)."""
+    text = at.isoformat(sep=" ") if isinstance(at, dt.datetime) else at
+    return F.lit(text).cast("timestamp_ntz")

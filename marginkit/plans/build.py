@@ -100,6 +100,7 @@ class NetMarginBuild:
         feeds: RawFeeds,
         policy: Policy = DEFAULT_POLICY,
         broadcast_rows: int | None = None,
+        lookup_rows: dict[str, int] | None = None,
     ) -> None:
         self.feeds = feeds
         self.policy = policy
@@ -107,7 +108,7 @@ class NetMarginBuild:
         self.broadcast_rows = (
             broadcast_rows if broadcast_rows is not None else broadcast_row_limit(self.spark)
         )
-        self._lookup_rows: dict[str, int] = {}
+        self._lookup_rows: dict[str, int] = dict(lookup_rows or {})
 
     # -- lookup sizing -------------------------------------------------------
 
@@ -123,6 +124,30 @@ class NetMarginBuild:
         """Checked (capped) row counts of the lookups sized so far."""
         return dict(self._lookup_rows)
 
+    def size_lookups(self) -> dict[str, int]:
+        """Check the size of every lookup now (one small job per lookup group)."""
+        for name in _LOOKUP_GROUPS:
+            self._lookup(name, getattr(self, name))
+        return self.lookup_rows()
+
+    def lookup_relations(self) -> dict[str, DataFrame]:
+        """The derived lookup relations, by name."""
+        return {name: getattr(self, name) for name in _LOOKUP_GROUPS}
+
+    def with_sales(self, sales: DataFrame) -> "NetMarginBuild":
+        """A build of other sales rows that reuses this build's lookups and their sizes.
+
+        Used for landed batches and replays: the lookups are derived (and
+        possibly persisted) once, not once per batch.
+        """
+        other = NetMarginBuild(
+            self.feeds.with_sales(sales), self.policy, self.broadcast_rows, self._lookup_rows
+        )
+        for name in _LOOKUP_GROUPS:
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        return other
+
     # -- staging -------------------------------------------------------------
 
     @cached_property

@@ -18,7 +18,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "supplierTotalBuyingPrice DECIMAL(18,2), fittingSellinPrice DECIMAL(18,2), "
         "lineCategory STRING, lineQuantity INT, DeliveryShippingFeePerTireExclTaxes DECIMAL(18,2), "
         "DeliveryContributionFeePerTireExclTaxes DECIMAL(18,2), status STRING, "
-        "customerPostalCode STRING, rimDiameter STRING, warehouseName STRING, loadedAt TIMESTAMP"
+        "customerPostalCode STRING, rimDiameter STRING, warehouseName STRING, loadedAt TIMESTAMP_NTZ"
     ),
     "raw_supplier_mapping": "Messy_Sales_Name STRING, Clean_Board_Name STRING, Notes STRING",
     "raw_supplier_board": "Name_Supplier STRING, BaseShippingChargePerTyre DECIMAL(18,2)",
