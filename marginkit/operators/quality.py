@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marginkit.functions.columns import margin_pct, money, z
 from marginkit.operators.routing import quarantine_reason, within_bounds
-from marginkit.policy import COMMERCIAL, FINANCIAL, FORMULA_VERSIONS
+from marginkit.policy import COMMERCIAL, DELIVERY, FINANCIAL, FORMULA_VERSIONS, NO_MATCH
 
 # Columns that must never be NULL, per named relation (in check order).
 REQUIRED_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -77,6 +77,115 @@ def null_counts(relations: dict[str, DataFrame], required=REQUIRED_COLUMNS) -> D
     return reduce(DataFrame.unionByName, parts)
 
 
+def _pairs_from_counts(relation_of: dict[str, str], column_of: dict[str, str], counts: DataFrame) -> DataFrame:
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(relation_of[k]).alias("relation"),
+                F.lit(column_of[k]).alias("column_name"),
+                F.col(k).cast("bigint").alias("violations"),
+            )
+            for k in relation_of
+        ]
+    )
+    return counts.select(F.inline(pairs))
+
+
+def build_null_counts(build, fact: DataFrame | None = None) -> DataFrame:
+    """The not-null checks of a build, with one pass per base relation.
+
+    The line-level relations are projections or filters of three bases (the
+    resolved lines, the costed lines and the rebated line-agreement rows), so
+    each base is aggregated once with a conditional count per check instead
+    of scanning every relation separately. Same result as ``null_counts``
+    over ``build.relations()``; ``fact`` may be the published fact.
+    """
+    policy = build.policy
+    fact = build.net_margin_fact if fact is None else fact
+    not_delivery = F.col("line_category") != F.lit(DELIVERY)
+    reason = quarantine_reason("net_margin_pct", policy)
+    specs = {
+        "resolve_warehouse": (
+            build.resolve_warehouse,
+            [
+                ("resolve_warehouse", "clean_supplier", F.lit(True)),
+                (
+                    "orphan_quarantine",
+                    "clean_supplier",
+                    (F.col("clean_supplier") == F.lit(NO_MATCH)) & not_delivery,
+                ),
+            ],
+        ),
+        "costed": (
+            build.costed,
+            [
+                ("shipping_costs", "clean_supplier", F.lit(True)),
+                ("line_revenue", "revenue", F.lit(True)),
+                ("line_cost", "total_cost", F.lit(True)),
+                ("line_profit", "net_profit", F.lit(True)),
+                ("margin_quarantine", reason, not_delivery & reason.isNotNull()),
+                ("commercial_rows", F.lit(COMMERCIAL), within_bounds("net_margin_pct", policy)),
+            ],
+        ),
+        "rebated": (
+            build.rebated,
+            [
+                ("rebate_eligibility", "rebate_eligible", F.lit(True)),
+                ("rebate_amount", "rebate_amount", F.lit(True)),
+                ("financial_revenue", "financial_revenue", F.lit(True)),
+                (
+                    "financial_rows",
+                    F.lit(FINANCIAL),
+                    within_bounds("financial_net_margin_pct", policy),
+                ),
+            ],
+        ),
+    }
+    names = {
+        "margin_quarantine": "quarantine_reason",
+        "commercial_rows": "formula_version",
+        "financial_rows": "formula_version",
+    }
+    parts = []
+    for base, (df, checks) in specs.items():
+        aggs, relation_of, column_of = [], {}, {}
+        for i, (rel, value, member) in enumerate(checks):
+            v = F.col(value) if isinstance(value, str) else value
+            key = f"_{base}_{i}"
+            aggs.append(F.count_if(F.coalesce(member, F.lit(False)) & v.isNull()).alias(key))
+            relation_of[key] = rel
+            column_of[key] = value if isinstance(value, str) else names[rel]
+        parts.append(_pairs_from_counts(relation_of, column_of, df.agg(*aggs)))
+    small = [pair for pair in REQUIRED_COLUMNS if pair[0] not in _LINE_LEVEL]
+    relations = {rel: getattr(build, rel) for rel, _ in small}
+    relations["net_margin_fact"] = fact
+    parts.append(null_counts(relations, small))
+    ordered = reduce(DataFrame.unionByName, parts)
+    order = {pair: i for i, pair in enumerate(REQUIRED_COLUMNS)}
+    rank = F.create_map(
+        *[x for (rel, c), i in order.items() for x in (F.lit(f"{rel}.{c}"), F.lit(i))]
+    )
+    return ordered.withColumn("_order", rank[F.concat_ws(".", "relation", "column_name")]).orderBy(
+        "_order"
+    ).drop("_order")
+
+
+_LINE_LEVEL = {
+    "resolve_warehouse",
+    "orphan_quarantine",
+    "shipping_costs",
+    "line_revenue",
+    "line_cost",
+    "line_profit",
+    "margin_quarantine",
+    "commercial_rows",
+    "rebate_eligibility",
+    "rebate_amount",
+    "financial_revenue",
+    "financial_rows",
+}
+
+
 def accepted_values(
     df: DataFrame, column: str, accepted: Sequence[str] = FORMULA_VERSIONS
 ) -> DataFrame:

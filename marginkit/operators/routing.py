@@ -127,3 +127,37 @@ def financial_rows(financial: DataFrame, policy: Policy) -> DataFrame:
         "rebate_amount",
         F.lit(FINANCIAL).alias("formula_version"),
     )
+
+
+def both_versions(rebated: DataFrame, is_financial: Column, policy: Policy) -> DataFrame:
+    """Fact rows of both versions from slots that carry commercial and financial measures.
+
+    A commercial slot keeps the commercial measures and has no rebate; a
+    financial slot takes the rebate-inclusive revenue, profit and margin.
+    Each slot is filtered by its own version's margin bounds.
+    """
+    fin = is_financial
+
+    def pick(financial: Column, commercial: Column) -> Column:
+        return F.when(fin, financial).otherwise(commercial)
+
+    kept = rebated.filter(
+        F.when(fin, within_bounds("financial_net_margin_pct", policy)).otherwise(
+            within_bounds("net_margin_pct", policy)
+        )
+    )
+    return kept.select(
+        *FACT_COLUMNS[:20],
+        pick(F.col("financial_revenue"), F.col("revenue")).alias("revenue"),
+        F.col("total_cost"),
+        pick(F.col("financial_net_profit"), F.col("net_profit")).alias("net_profit"),
+        pick(F.col("financial_net_margin_pct"), F.col("net_margin_pct")).alias("net_margin_pct"),
+        pick(F.col("rebate_agreement_number"), F.lit(None).cast("string")).alias(
+            "rebate_agreement_number"
+        ),
+        pick(F.col("rebate_start_date"), F.lit(None).cast("date")).alias("rebate_start_date"),
+        pick(F.col("rebate_end_date"), F.lit(None).cast("date")).alias("rebate_end_date"),
+        pick(F.col("rebate_eligible"), F.lit(None).cast("string")).alias("rebate_eligible"),
+        pick(F.col("rebate_amount"), money(F.lit(0))).alias("rebate_amount"),
+        pick(F.lit(FINANCIAL), F.lit(COMMERCIAL)).alias("formula_version"),
+    )

@@ -40,14 +40,14 @@ from marginkit.sources.feeds import RawFeeds
 
 IDENTITY = list(LINE_IDENTITY)
 
-# Lookups whose size is checked together before the joins that use them.
+# Lookups whose size is checked (all in one small job) before the joins that use them.
 _LOOKUP_GROUPS = {
-    "stage_supplier_mapping": "resolve",
-    "stage_warehouse_mapping": "resolve",
-    "dedup_shipping_fees": "enrich",
-    "stage_supplier_rates": "enrich",
-    "price_periods": "rebate",
-    "rebate_dictionary": "rebate",
+    "stage_supplier_mapping": "lookups",
+    "stage_warehouse_mapping": "lookups",
+    "dedup_shipping_fees": "lookups",
+    "stage_supplier_rates": "lookups",
+    "price_periods": "lookups",
+    "rebate_dictionary": "lookups",
 }
 
 # Staged and intermediate relations a user can ask for by name, in build order.
@@ -114,6 +114,10 @@ class NetMarginBuild:
 
     def _lookup(self, name: str, df: DataFrame) -> DataFrame:
         """The lookup, hinted for broadcast when its checked size allows."""
+        return self._lookup_as(name, df)
+
+    def _lookup_as(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` (derived from lookup ``name``, no larger) hinted by that lookup's size."""
         if name not in self._lookup_rows:
             group = _LOOKUP_GROUPS[name]
             members = {n: getattr(self, n) for n, g in _LOOKUP_GROUPS.items() if g == group}
@@ -431,7 +435,33 @@ class NetMarginBuild:
 
     @cached_property
     def net_margin_fact(self) -> DataFrame:
-        """COMMERCIAL_V1 rows followed by FINANCIAL_V1 rows (a bag; no line key)."""
+        """Both formula versions of every costed line, from a single pass over the lines.
+
+        Each line is joined once to its price and to its reference's agreement
+        rows (pre-grouped, so the join does not fan out), then exploded into
+        one COMMERCIAL_V1 slot and one FINANCIAL_V1 slot per agreement; each
+        slot is kept or dropped by its own version's bounds. The result equals
+        ``commercial_rows`` union ``financial_rows`` as a bag, without reading
+        the sales twice.
+        """
+        grouped = rebates.terms_by_reference(self.rebate_dictionary)
+        grouped = self._lookup_as("rebate_dictionary", grouped).withColumnRenamed(
+            "reference_id", "_t_reference_id"
+        )
+        lines = self._priced(self.costed)
+        joined = lines.join(grouped, F.col("reference_id") == F.col("_t_reference_id"), "left")
+        slots = joined.withColumn("_slot", F.explode(rebates.version_slots(F.col("terms"), grouped)))
+        exploded = slots.select(
+            *[c for c in lines.columns],
+            F.col("_slot.is_financial").alias("_is_financial"),
+            *[F.col(f"_slot.{c}").alias(c) for c in rebates.DICTIONARY_COLUMNS],
+        )
+        rebated = measures.add_financial_measures(rebates.add_rebate(exploded, self.policy))
+        return routing.both_versions(rebated, F.col("_is_financial"), self.policy)
+
+    @cached_property
+    def net_margin_fact_by_union(self) -> DataFrame:
+        """The fact as the plain union of the two versions (two passes over the lines)."""
         return self.commercial_rows.unionByName(self.financial_rows)
 
     # -- access by name ------------------------------------------------------

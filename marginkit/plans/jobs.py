@@ -295,7 +295,7 @@ def distinct_orders_approx(spark, feeds_dir):
 
 
 def check_not_null(spark, feeds_dir):
-    return quality.null_counts(_build(spark, feeds_dir).relations())
+    return quality.build_null_counts(_build(spark, feeds_dir))
 
 
 def check_accepted_values(spark, feeds_dir):

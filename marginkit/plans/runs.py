@@ -53,12 +53,14 @@ class BuildResult:
         return f"{self.root}/{name}"
 
 
-def check_results(build: NetMarginBuild) -> DataFrame:
+def check_results(build: NetMarginBuild, fact: DataFrame | None = None) -> DataFrame:
     """All checks and audits of a build as (check_name, relation, detail, violations).
 
-    Every check appears, with 0 violations when it passes.
+    Every check appears, with 0 violations when it passes. ``fact`` is the
+    published fact when the checks run after publication.
     """
-    nulls = quality.null_counts(build.relations()).select(
+    fact = build.net_margin_fact if fact is None else fact
+    nulls = quality.build_null_counts(build, fact).select(
         F.lit("not_null").alias("check_name"),
         "relation",
         F.col("column_name").alias("detail"),
@@ -79,7 +81,7 @@ def check_results(build: NetMarginBuild) -> DataFrame:
             "accepted_values",
             "net_margin_fact",
             "formula_version",
-            build.net_margin_fact.filter(
+            fact.filter(
                 F.col("formula_version").isNotNull()
                 & ~F.col("formula_version").isin("COMMERCIAL_V1", "FINANCIAL_V1")
             ),
@@ -101,7 +103,7 @@ def check_results(build: NetMarginBuild) -> DataFrame:
             "fact_arithmetic",
             "net_margin_fact",
             "measures disagree with amounts",
-            quality.fact_arithmetic(build.net_margin_fact),
+            quality.fact_arithmetic(fact),
         ),
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -117,7 +119,7 @@ def run_full_build(
     """
     build = NetMarginBuild(feeds, policy)
     build.size_lookups()
-    spine = [build.resolve_warehouse, build.costed, build.rebated]
+    spine = [build.resolve_warehouse, build.costed]
     for df in spine:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     result = BuildResult(root, build.net_margin_fact.schema)
@@ -126,7 +128,8 @@ def run_full_build(
         replace_table(build.orphan_quarantine, result.table(ORPHAN_TABLE))
         replace_table(build.margin_quarantine, result.table(MARGIN_TABLE))
         if checks:
-            replace_table(check_results(build).coalesce(1), result.table(CHECKS_TABLE))
+            published = read_published_fact(build.spark, root, result.fact_schema)
+            replace_table(check_results(build, published).coalesce(1), result.table(CHECKS_TABLE))
             failed = (
                 read_table(build.spark, result.table(CHECKS_TABLE))
                 .filter(F.col("violations") > 0)

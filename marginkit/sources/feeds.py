@@ -49,9 +49,31 @@ def read_feed(spark: SparkSession, directory: str, feed: str) -> DataFrame:
     return spark.read.schema(raw_schema(feed)).parquet(feed_path(directory, feed))
 
 
-def read_feeds(spark: SparkSession, directory: str) -> RawFeeds:
-    """All eight feeds landed as ``<feed>.parquet`` under ``directory``."""
-    return RawFeeds(**{name: read_feed(spark, directory, name) for name in FEED_NAMES})
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a feed that arrives in fewer splits than the cluster has cores.
+
+    A large feed landed as one file with one row group scans in a single
+    task, and every narrow step after it (casts, lookups, measures) would run
+    in that task too. Such a feed is redistributed round-robin once; a feed
+    that already arrives in enough splits (the normal case at scale) is left
+    alone, so it never pays for an extra shuffle.
+    """
+    spark = df.sparkSession
+    target = parallelism or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_feeds(spark: SparkSession, directory: str, spread_sales: bool = True) -> RawFeeds:
+    """All eight feeds landed as ``<feed>.parquet`` under ``directory``.
+
+    The sales feed is spread over the cluster when it lands in too few splits.
+    """
+    feeds = {name: read_feed(spark, directory, name) for name in FEED_NAMES}
+    if spread_sales:
+        feeds["raw_sales"] = spread(feeds["raw_sales"])
+    return RawFeeds(**feeds)
 
 
 def require_columns(df: DataFrame, required: list[str], feed: str) -> None:

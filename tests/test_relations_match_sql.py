@@ -19,3 +19,22 @@ def built(spark, sf_dir):
 def test_relation_matches_reference_sql(built, duck, name):
     n = assert_same_bag(built.relation(name), duck, reference_sql(name))
     assert n >= 0
+
+
+def test_grouped_null_counts_equal_per_relation_counts(built):
+    from marginkit.operators import quality
+
+    grouped = {(r[0], r[1]): r[2] for r in quality.build_null_counts(built).collect()}
+    direct = {(r[0], r[1]): r[2] for r in quality.null_counts(built.relations()).collect()}
+    assert grouped == direct
+    assert len(grouped) == 26
+
+
+def test_single_pass_fact_equals_union_of_versions(built):
+    from collections import Counter
+
+    from tests.compare import spark_rows
+
+    assert Counter(spark_rows(built.net_margin_fact)) == Counter(
+        spark_rows(built.net_margin_fact_by_union)
+    )
