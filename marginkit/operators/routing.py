@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.functions.columns import money, trim_upper
+from marginkit.functions.columns import margin_pct, money, trim_upper
 from marginkit.operators.lookups import dictionary_join
+from marginkit.operators.rebates import eligibility_column, rebate_amount_column
 from marginkit.policy import COMMERCIAL, DELIVERY, FINANCIAL, NO_MATCH, Policy
 from marginkit.schemas import (
     FACT_COLUMNS,
@@ -129,35 +130,26 @@ def financial_rows(financial: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def both_versions(rebated: DataFrame, is_financial: Column, policy: Policy) -> DataFrame:
-    """Fact rows of both versions from slots that carry commercial and financial measures.
+def version_rows(slots: DataFrame, is_financial: Column, policy: Policy) -> DataFrame:
+    """Fact rows of both versions from exploded slots of costed lines.
 
-    A commercial slot keeps the commercial measures and has no rebate; a
-    financial slot takes the rebate-inclusive revenue, profit and margin.
-    Each slot is filtered by its own version's margin bounds.
+    A commercial slot is a slot without rebate: its rebate is 0 and its
+    eligibility NULL, so one revenue, profit and margin formula serves both
+    versions (revenue plus rebate, minus cost). Each slot is then kept or
+    dropped by its own version's margin bounds.
     """
-    fin = is_financial
-
-    def pick(financial: Column, commercial: Column) -> Column:
-        return F.when(fin, financial).otherwise(commercial)
-
-    kept = rebated.filter(
-        F.when(fin, within_bounds("financial_net_margin_pct", policy)).otherwise(
-            within_bounds("net_margin_pct", policy)
+    rebated = slots.withColumn(
+        "rebate_eligible", F.when(is_financial, eligibility_column(policy))
+    ).withColumn("rebate_amount", rebate_amount_column())
+    measured = (
+        rebated.withColumn("revenue", money(F.col("revenue") + F.col("rebate_amount")))
+        .withColumn("net_profit", money(F.col("revenue") - F.col("total_cost")))
+        .withColumn(
+            "net_margin_pct", margin_pct("net_profit", "revenue", "total_cost", "line_category")
         )
     )
+    kept = measured.filter(within_bounds("net_margin_pct", policy))
     return kept.select(
-        *FACT_COLUMNS[:20],
-        pick(F.col("financial_revenue"), F.col("revenue")).alias("revenue"),
-        F.col("total_cost"),
-        pick(F.col("financial_net_profit"), F.col("net_profit")).alias("net_profit"),
-        pick(F.col("financial_net_margin_pct"), F.col("net_margin_pct")).alias("net_margin_pct"),
-        pick(F.col("rebate_agreement_number"), F.lit(None).cast("string")).alias(
-            "rebate_agreement_number"
-        ),
-        pick(F.col("rebate_start_date"), F.lit(None).cast("date")).alias("rebate_start_date"),
-        pick(F.col("rebate_end_date"), F.lit(None).cast("date")).alias("rebate_end_date"),
-        pick(F.col("rebate_eligible"), F.lit(None).cast("string")).alias("rebate_eligible"),
-        pick(F.col("rebate_amount"), money(F.lit(0))).alias("rebate_amount"),
-        pick(F.lit(FINANCIAL), F.lit(COMMERCIAL)).alias("formula_version"),
+        *FACT_COLUMNS[:29],
+        F.when(is_financial, F.lit(FINANCIAL)).otherwise(F.lit(COMMERCIAL)).alias("formula_version"),
     )

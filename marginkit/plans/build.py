@@ -452,12 +452,11 @@ class NetMarginBuild:
         joined = lines.join(grouped, F.col("reference_id") == F.col("_t_reference_id"), "left")
         slots = joined.withColumn("_slot", F.explode(rebates.version_slots(F.col("terms"), grouped)))
         exploded = slots.select(
-            *[c for c in lines.columns],
+            *[c for c in lines.columns if c not in ("net_profit", "net_margin_pct")],
             F.col("_slot.is_financial").alias("_is_financial"),
             *[F.col(f"_slot.{c}").alias(c) for c in rebates.DICTIONARY_COLUMNS],
         )
-        rebated = measures.add_financial_measures(rebates.add_rebate(exploded, self.policy))
-        return routing.both_versions(rebated, F.col("_is_financial"), self.policy)
+        return routing.version_rows(exploded, F.col("_is_financial"), self.policy)
 
     @cached_property
     def net_margin_fact_by_union(self) -> DataFrame:

@@ -1,0 +1,21 @@
+-- Fact rows whose measures disagree with their own amount columns.
+SELECT * FROM (
+    SELECT order_number, invoice_number, formula_version,
+        revenue IS NOT DISTINCT FROM CAST(coalesce(articles_total_sellout_price_excl_taxes_excl_discount, 0)
+            + coalesce(line_total_discount_excl_taxes, 0) + coalesce(delivery_fee_total_excl_taxes, 0)
+            + coalesce(fitting_sellin_price, 0) + rebate_amount AS DECIMAL(18,6)) AS revenue_ok,
+        total_cost IS NOT DISTINCT FROM CAST(coalesce(supplier_total_buying_price, 0)
+            + base_shipping_cost + supplier_delivery_fee AS DECIMAL(18,6)) AS cost_ok,
+        net_profit IS NOT DISTINCT FROM CAST(revenue - total_cost AS DECIMAL(18,6)) AS profit_ok,
+        coalesce(
+            (net_margin_pct IS NULL AND expected_margin IS NULL)
+            OR abs(net_margin_pct - expected_margin) <= 1e-9 * greatest(abs(net_margin_pct), abs(expected_margin), 1e-300),
+            false) AS margin_ok
+    FROM (
+        SELECT *,
+            CASE WHEN line_category = 'DELIVERY' THEN CAST(NULL AS DOUBLE)
+                 WHEN revenue <> 0 THEN CAST(net_profit AS DOUBLE) / CAST(revenue AS DOUBLE) * 100.0
+                 WHEN total_cost > 0 THEN -100.0 ELSE 0.0 END AS expected_margin
+        FROM net_margin_fact)
+)
+WHERE NOT (revenue_ok AND cost_ok AND profit_ok AND margin_ok)

@@ -1,0 +1,9 @@
+-- Sales rows by outcome and version.
+SELECT * FROM (VALUES
+  (CAST(NULL AS VARCHAR), 'out_of_scope', (SELECT count(*) FROM stage_sales) - (SELECT count(*) FROM scope_sales)),
+  (NULL, 'orphan', (SELECT count(*) FROM orphan_quarantine)),
+  ('COMMERCIAL_V1', 'fact', (SELECT count(*) FROM commercial_rows)),
+  ('COMMERCIAL_V1', 'quarantined', (SELECT count(*) FROM margin_quarantine)),
+  ('FINANCIAL_V1', 'fact', (SELECT count(*) FROM financial_rows)),
+  ('FINANCIAL_V1', 'dropped', (SELECT count(*) FROM financial) - (SELECT count(*) FROM financial_rows))
+) AS t(formula_version, outcome, n)

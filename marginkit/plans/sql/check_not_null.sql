@@ -1,0 +1,29 @@
+-- NULL counts of the 26 required columns.
+SELECT * FROM (VALUES
+  ('stage_sales', 'article_id', (SELECT count(*) FROM stage_sales WHERE article_id IS NULL)),
+  ('stage_supplier_rates', 'clean_supplier', (SELECT count(*) FROM stage_supplier_rates WHERE clean_supplier IS NULL)),
+  ('stage_supplier_mapping', 'messy_sales_name', (SELECT count(*) FROM stage_supplier_mapping WHERE messy_sales_name IS NULL)),
+  ('stage_supplier_mapping', 'clean_supplier', (SELECT count(*) FROM stage_supplier_mapping WHERE clean_supplier IS NULL)),
+  ('stage_rebate_terms', 'reference_id', (SELECT count(*) FROM stage_rebate_terms WHERE reference_id IS NULL)),
+  ('stage_rebate_agreements', 'agreement_number', (SELECT count(*) FROM stage_rebate_agreements WHERE agreement_number IS NULL)),
+  ('stage_list_prices', 'article_id', (SELECT count(*) FROM stage_list_prices WHERE article_id IS NULL)),
+  ('dedup_shipping_fees', 'clean_supplier', (SELECT count(*) FROM dedup_shipping_fees WHERE clean_supplier IS NULL)),
+  ('dedup_shipping_fees', 'warehouse', (SELECT count(*) FROM dedup_shipping_fees WHERE warehouse IS NULL)),
+  ('dedup_shipping_fees', 'fsa', (SELECT count(*) FROM dedup_shipping_fees WHERE fsa IS NULL)),
+  ('resolve_warehouse', 'clean_supplier', (SELECT count(*) FROM resolve_warehouse WHERE clean_supplier IS NULL)),
+  ('orphan_quarantine', 'clean_supplier', (SELECT count(*) FROM orphan_quarantine WHERE clean_supplier IS NULL)),
+  ('shipping_costs', 'clean_supplier', (SELECT count(*) FROM shipping_costs WHERE clean_supplier IS NULL)),
+  ('line_revenue', 'revenue', (SELECT count(*) FROM costed WHERE revenue IS NULL)),
+  ('line_cost', 'total_cost', (SELECT count(*) FROM costed WHERE total_cost IS NULL)),
+  ('line_profit', 'net_profit', (SELECT count(*) FROM costed WHERE net_profit IS NULL)),
+  ('margin_quarantine', 'quarantine_reason', (SELECT count(*) FROM margin_quarantine WHERE quarantine_reason IS NULL)),
+  ('commercial_rows', 'formula_version', (SELECT count(*) FROM commercial_rows WHERE formula_version IS NULL)),
+  ('financial_rows', 'formula_version', (SELECT count(*) FROM financial_rows WHERE formula_version IS NULL)),
+  ('dedup_rebate_terms', 'reference_id', (SELECT count(*) FROM dedup_rebate_terms WHERE reference_id IS NULL)),
+  ('rebate_dictionary', 'reference_id', (SELECT count(*) FROM rebate_dictionary WHERE reference_id IS NULL)),
+  ('price_periods', 'mspn', (SELECT count(*) FROM price_periods WHERE mspn IS NULL)),
+  ('rebate_eligibility', 'rebate_eligible', (SELECT count(*) FROM eligible WHERE rebate_eligible IS NULL)),
+  ('rebate_amount', 'rebate_amount', (SELECT count(*) FROM rebated WHERE rebate_amount IS NULL)),
+  ('financial_revenue', 'financial_revenue', (SELECT count(*) FROM financial WHERE financial_revenue IS NULL)),
+  ('net_margin_fact', 'formula_version', (SELECT count(*) FROM net_margin_fact WHERE formula_version IS NULL))
+) AS t(relation, column_name, violations)

@@ -1,0 +1,2 @@
+-- sales: loadedAt <= TIMESTAMP '2025-09-30 23:59:59.999999'
+SELECT * FROM net_margin_fact

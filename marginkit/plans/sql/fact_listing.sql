@@ -1,0 +1,2 @@
+-- The whole fact by order number, then formula version.
+SELECT * FROM net_margin_fact ORDER BY order_number, formula_version

@@ -1,0 +1,7 @@
+-- sales: loadedAt > TIMESTAMP '2025-09-30 23:59:59.999999'
+SELECT formula_version, CAST(date_trunc('month', invoice_date) AS DATE) AS invoice_month,
+       count(*) AS rows_added,
+       CAST(sum(revenue) AS DECIMAL(28,6)) AS revenue_added,
+       CAST(sum(net_profit) AS DECIMAL(28,6)) AS net_profit_added
+FROM net_margin_fact
+GROUP BY ALL

@@ -1,0 +1,2 @@
+-- After refreshing, the stored fact equals the fact over all landed rows.
+SELECT * FROM net_margin_fact

@@ -1,0 +1,2 @@
+-- After the stream has consumed every landed row, its sink equals the fact.
+SELECT * FROM net_margin_fact

@@ -1,0 +1,2 @@
+-- The published fact holds exactly the fact's rows.
+SELECT * FROM net_margin_fact

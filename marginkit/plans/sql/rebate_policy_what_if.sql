@@ -1,0 +1,17 @@
+-- Rebates per supplier with eligibility by order date versus invoice date.
+SELECT clean_supplier,
+       CAST(sum(CASE WHEN rebate_status IN ('4. In Place', 'Expired')
+                      AND order_date BETWEEN rebate_start_date AND rebate_end_date
+                      AND ((coalesce(max_rebate_pct, 0) > 0 AND list_price IS NOT NULL) OR coalesce(max_rebate_amount, 0) > 0)
+                 THEN CASE WHEN coalesce(max_rebate_pct, 0) > 0 AND list_price IS NOT NULL
+                           THEN CAST(max_rebate_pct * list_price * coalesce(line_quantity, 0) AS DECIMAL(18,6))
+                           ELSE CAST(max_rebate_amount * coalesce(line_quantity, 0) AS DECIMAL(18,6)) END
+                 ELSE 0 END) AS DECIMAL(28,6)) AS rebate_by_order_date,
+       CAST(sum(CASE WHEN rebate_status IN ('4. In Place', 'Expired')
+                      AND invoice_date BETWEEN rebate_start_date AND rebate_end_date
+                      AND ((coalesce(max_rebate_pct, 0) > 0 AND list_price IS NOT NULL) OR coalesce(max_rebate_amount, 0) > 0)
+                 THEN CASE WHEN coalesce(max_rebate_pct, 0) > 0 AND list_price IS NOT NULL
+                           THEN CAST(max_rebate_pct * list_price * coalesce(line_quantity, 0) AS DECIMAL(18,6))
+                           ELSE CAST(max_rebate_amount * coalesce(line_quantity, 0) AS DECIMAL(18,6)) END
+                 ELSE 0 END) AS DECIMAL(28,6)) AS rebate_by_invoice_date
+FROM rebate_inputs GROUP BY clean_supplier
