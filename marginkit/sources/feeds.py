@@ -12,7 +12,7 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marginkit.schemas import FEED_NAMES, LOADED_AT, raw_schema, sales_required_columns
+from marginkit.schemas import FEED_NAMES, raw_schema, sales_required_columns
 
 
 @dataclass(frozen=True)
@@ -109,6 +109,11 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
+# Marker the CSV parser gives an unquoted empty cell, so that only such a cell
+# reads as NULL while a quoted empty field ("") stays an empty text.
+_UNQUOTED_EMPTY = "\u0000<null>\u0000"
+
+
 def load_csv_feed(spark: SparkSession, path: str, feed: str = "raw_sales") -> DataFrame:
     """Read a feed delivered as headed comma-separated text, every column as text.
 
@@ -133,12 +138,10 @@ def load_csv_feed(spark: SparkSession, path: str, feed: str = "raw_sales") -> Da
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _UNQUOTED_EMPTY)
+        .option("emptyValue", "")
         .option("enforceSchema", False)
         .csv(path)
     )
     return df.select(*columns)
 
-
-def landing_order(df: DataFrame) -> DataFrame:
-    """Sales rows in the order they landed (used when replaying a feed)."""
-    return df.orderBy(LOADED_AT)
