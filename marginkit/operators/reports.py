@@ -446,6 +446,3 @@ def sales_cast_rejects(raw: DataFrame) -> DataFrame:
         "order_number", "invoice_number", "column_name", "raw_value"
     )
 
-
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
