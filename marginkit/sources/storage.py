@@ -29,7 +29,6 @@ def shared_root(spark: SparkSession) -> str:
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(CHECKPOINT_CONF, root)
         return root
     raise NoSharedFolderError(
         f"set {CHECKPOINT_CONF} to a folder every executor can reach before running this job"
