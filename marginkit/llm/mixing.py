@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginkit.llm.tables import checkpointed, with_row, word_count
+from marginkit.llm.tables import checkpointed, small, with_row, word_count
 
 #: Weights of the sources in code point order, repeated as often as needed.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -115,7 +115,7 @@ def plan_mix(
     nearer = upto - F.col("size") / 2 <= F.col("missing")
     cuts = (
         ranked.join(
-            F.broadcast(cut_bins) if sources.count() <= BROADCAST_SOURCES else cut_bins,
+            small(cut_bins, BROADCAST_SOURCES),
             F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("bin") == F.col("cut_bin")),
         )
         .withColumn("taken", nearer)
@@ -135,9 +135,7 @@ def plan_mix(
 
 def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Each row with its source's plan; a small plan is broadcast."""
-    plan = sources.withColumnRenamed("source", "plan_source")
-    if sources.count() <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
+    plan = small(sources, BROADCAST_SOURCES).withColumnRenamed("source", "plan_source")
     return rows.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
 
 

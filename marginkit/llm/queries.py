@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginkit.llm import mixing, personal_data, simhash
+from marginkit.llm import decontamination, mixing, personal_data, simhash, spot_signatures
 from marginkit.llm.tables import read
 
 
@@ -23,3 +23,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weight takes."""
     return mixing.mixed_sizes(read(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it matches."""
+    return decontamination.find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def edited_text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Spot-signature fingerprints of every document and of the same text half replaced."""
+    return spot_signatures.edit_report(read(spark, folder, "documents"))

@@ -38,3 +38,11 @@ def with_row(docs: DataFrame) -> DataFrame:
     can clash with them, and ``select("row.*")`` gives the input back.
     """
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
+def small(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` rows, else as it is.
+
+    It is counted first, so give a table that is cheap to read again.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
