@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginkit.llm import decontamination, mixing, personal_data, simhash, spot_signatures
+from marginkit.llm import (
+    decontamination,
+    mixing,
+    page_text,
+    personal_data,
+    repeated_passages,
+    simhash,
+    spot_signatures,
+    text_quality,
+    toxicity,
+    url_filter,
+)
 from marginkit.llm.tables import read
 
 
@@ -33,3 +44,29 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def edited_text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Spot-signature fingerprints of every document and of the same text half replaced."""
     return spot_signatures.edit_report(read(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity.judged(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return text_quality.judged(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's url, by rule or by the words of its name."""
+    return url_filter.judged(read(spark, folder, "pages"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without menus, adverts, forms and comments."""
+    return page_text.main_text(read(spark, folder, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document before and after passages of earlier documents go, with a digest of the rest."""
+    kept = repeated_passages.without_repeats(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

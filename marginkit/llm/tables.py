@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +49,12 @@ def small(df: DataFrame, rows: int) -> DataFrame:
     It is counted first, so give a table that is cheap to read again.
     """
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def on_batches(function: Callable[[pd.Series], pd.Series], kind: str) -> Callable[..., Column]:
+    """A column function that runs ``function`` on Arrow batches of one column."""
+
+    def one_batch(values: pd.Series) -> pd.Series:
+        return function(values)
+
+    return F.pandas_udf(one_batch, kind)
