@@ -101,24 +101,24 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, shared = _WordHashes(), bitmap.value
         for batch in batches:
-            parts = []
+            found = []
             for row, words in _hashed_texts(batch, window, known):
                 place = _markers(words, window) >> np.uint64(64 - BITMAP_POWER)
                 hits = np.flatnonzero((shared[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1))
                 if len(hits):
-                    parts.append((np.full(len(hits), row), hits, _run_hashes(words, window)[hits]))
-            if parts:
-                rows, starts, hashes = map(np.concatenate, zip(*parts, strict=True))
-                yield pd.DataFrame(
-                    {
-                        "hash": hashes.view(np.int64),
-                        "doc_id": batch["doc_id"].to_numpy()[rows],
-                        "row_key": batch["row_key"].to_numpy()[rows],
-                        "start": starts.astype(np.int32),
-                    }
-                )
-
-    windows = checkpointed(docs.mapInPandas(find, "hash long, doc_id long, row_key long, start int"))
+                    found.append((row, _run_hashes(words, window)[hits].view(np.int64), hits.astype(np.int32)))
+            if found:
+                rows, hashes, starts = zip(*found, strict=True)
+                keys = batch[["doc_id", "row_key"]].iloc[list(rows)].reset_index(drop=True)
+                yield keys.assign(hashes=hashes, starts=starts)
+
+    # One row for each document, as the hashes are most of what has to be stored.
+    listed = checkpointed(
+        docs.mapInPandas(find, "doc_id long, row_key long, hashes array<long>, starts array<int>")
+    )
+    windows = listed.select("doc_id", "row_key", F.explode(F.arrays_zip("hashes", "starts")).alias("at")).select(
+        "doc_id", "row_key", F.col("at.hashes").alias("hash"), F.col("at.starts").alias("start")
+    )
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     return (
         windows.join(first.select("hash", "low"), "hash")
