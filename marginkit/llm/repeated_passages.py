@@ -10,8 +10,8 @@ and not by reading each document against all others. Two steps keep that small:
    have equal markers, and neighbouring windows mostly share one, so markers are
    few. Markers that occur in several documents are noted in a bitmap of fixed
    size.
-2. Only windows whose marker is in the bitmap are hashed whole and grouped. A
-   chance hit in the bitmap costs a row and changes nothing.
+2. Only windows whose marker is in the bitmap are hashed whole and grouped. Each
+   marker has two bits there; a chance hit costs a row and changes nothing.
 
 Minima are pre-aggregated before each shuffle, so a passage that very many
 documents share is no larger than any other when it is grouped.
@@ -27,13 +27,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.llm.tables import checkpointed
+from marginkit.llm.tables import checkpointed, small
 
 WINDOW = 13
 #: Words of one group; a window's marker is chosen among its groups.
 GROUP = 5
 #: Bits of the marker bitmap as a power of two (8 MB). A full bitmap lets all windows pass.
 BITMAP_POWER = 26
+#: Removed word ranges of up to so many documents (tens of bytes each) are broadcast.
+BROADCAST_DOCS = 500_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,16 +88,31 @@ def shared_markers(docs: DataFrame, window: int) -> np.ndarray:
 
     markers = docs.filter("doc_id is not null").select("doc_id", "text").mapInPandas(find, "marker long, doc_id long")
     shared = markers.groupBy("marker").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    place = F.shiftrightunsigned("marker", 64 - BITMAP_POWER)
+    places = [F.shiftrightunsigned("marker", 64 - BITMAP_POWER), F.col("marker").bitwiseAND((1 << BITMAP_POWER) - 1)]
+    place = F.col("place")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    filled = shared.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    marked = shared.select(F.explode(F.array(*places)).alias("place"))
+    filled = marked.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bitmap = np.zeros(1 << (BITMAP_POWER - 6), np.int64)
     bitmap[filled["at"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
     return bitmap.view(np.uint64)
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(row_key, starts): where windows begin that a document with a smaller doc_id also holds."""
+def _in_bitmap(bitmap: np.ndarray, markers: np.ndarray) -> np.ndarray:
+    high, low = markers >> np.uint64(64 - BITMAP_POWER), markers & np.uint64((1 << BITMAP_POWER) - 1)
+    bits = [bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) for place in (high, low)]
+    return bits[0] & bits[1] & np.uint64(1)
+
+
+def word_ranges(starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and ends of the stretches that windows at ``starts`` cover."""
+    starts = np.sort(starts)
+    gaps = np.flatnonzero(np.diff(starts) > window)
+    return starts[np.append(0, gaps + 1)], starts[np.append(gaps, len(starts) - 1)] + window
+
+
+def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
+    """(row_key, begins, ends): word ranges that documents with a smaller doc_id also hold."""
     bitmap = docs.sparkSession.sparkContext.broadcast(shared_markers(docs, window))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,8 +120,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             found = []
             for row, words in _hashed_texts(batch, window, known):
-                place = _markers(words, window) >> np.uint64(64 - BITMAP_POWER)
-                hits = np.flatnonzero((shared[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1))
+                hits = np.flatnonzero(_in_bitmap(shared, _markers(words, window)))
                 if len(hits):
                     found.append((row, _run_hashes(words, window)[hits].view(np.int64), hits.astype(np.int32)))
             if found:
@@ -120,13 +136,22 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         "doc_id", "row_key", F.col("at.hashes").alias("hash"), F.col("at.starts").alias("start")
     )
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    return (
+    starts = (
         windows.join(first.select("hash", "low"), "hash")
         .filter("low < doc_id")
         .groupBy("row_key")
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.collect_list("start").alias("starts"))
     )
 
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ranges = [word_ranges(np.asarray(x), window) for x in batch["starts"]]
+            yield pd.DataFrame(
+                {"row_key": batch["row_key"], "begins": [b for b, _ in ranges], "ends": [e for _, e in ranges]}
+            )
+
+    return checkpointed(starts.mapInPandas(merge, "row_key long, begins array<int>, ends array<int>"))
+
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_text) of every row.
@@ -137,23 +162,22 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     and do not remove each other's words; rows without a doc_id are kept whole.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    repeats = repeated_windows(keyed.filter("doc_id is not null"), window)
+    repeats = repeated_ranges(keyed.filter("doc_id is not null"), window)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, starts in zip(batch["text"], batch["starts"], strict=True):
+            for text, begins, ends in zip(batch["text"], batch["begins"], batch["ends"], strict=True):
                 words = (text or "").encode().split()
-                gone = np.zeros(len(words) + 1, np.int64)
-                if starts is not None:
-                    np.add.at(gone, starts, 1)
-                    np.add.at(gone, np.asarray(starts) + window, -1)
-                keep = np.cumsum(gone)[:-1] == 0
-                kept = [w for w, k in zip(words, keep.tolist(), strict=True) if k]
+                kept, at = [], 0
+                for begin, end in zip(begins, ends, strict=True) if begins is not None else ():
+                    kept += words[at:begin]
+                    at = end
+                kept += words[at:]
                 rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             result = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
             yield result.assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", "n_words", "n_removed", "kept_text"]]
 
-    return keyed.join(repeats, "row_key", "left").select("doc_id", "text", "starts").mapInPandas(
+    return keyed.join(small(repeats, BROADCAST_DOCS), "row_key", "left").drop("row_key").mapInPandas(
         cut, "doc_id long, n_words long, n_removed long, kept_text string"
     )
