@@ -188,7 +188,10 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as it is taken, numbered by ``copy``."""
-    taken = mix(docs).filter("copies > 0")
+    """The mix itself: each document as often as it is taken, numbered by ``copy``.
+
+    Documents without a word are not part of it.
+    """
+    taken = mix(docs).filter("copies > 0 and size > 0")
     others = [F.col(f"row.`{c}`") for c in docs.columns if c != "copy"]
     return taken.select(*others, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
