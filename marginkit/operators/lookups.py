@@ -26,16 +26,12 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-def bounded_row_counts(lookups: Mapping[str, DataFrame], limit: int) -> dict[str, int]:
-    """Row counts of several lookups, each capped at ``limit + 1``, in one Spark job.
-
-    The cap keeps the check cheap when a lookup is large: a count above the
-    limit only needs to prove that it is above the limit.
-    """
+def row_counts(lookups: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several lookups in one Spark job."""
     if not lookups:
         return {}
     parts = [
-        df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).select(
+        df.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(name).alias("lookup"), "n"
         )
         for name, df in lookups.items()

@@ -27,10 +27,10 @@ from marginkit.operators import measures, rebates, routing, staging
 from marginkit.operators.lookups import (
     asof_join,
     band_join,
-    bounded_row_counts,
     broadcast_row_limit,
     collapse_max,
     dictionary_join,
+    row_counts,
     sized,
     to_periods,
 )
@@ -40,15 +40,15 @@ from marginkit.sources.feeds import RawFeeds
 
 IDENTITY = list(LINE_IDENTITY)
 
-# Lookups whose size is checked (all in one small job) before the joins that use them.
-_LOOKUP_GROUPS = {
-    "stage_supplier_mapping": "lookups",
-    "stage_warehouse_mapping": "lookups",
-    "dedup_shipping_fees": "lookups",
-    "stage_supplier_rates": "lookups",
-    "price_periods": "lookups",
-    "rebate_dictionary": "lookups",
-}
+# Lookups whose size is checked before the joins that use them.
+_LOOKUPS = (
+    "stage_supplier_mapping",
+    "stage_warehouse_mapping",
+    "dedup_shipping_fees",
+    "stage_supplier_rates",
+    "price_periods",
+    "rebate_dictionary",
+)
 
 # Staged and intermediate relations a user can ask for by name, in build order.
 RELATION_NAMES: tuple[str, ...] = (
@@ -104,7 +104,7 @@ class NetMarginBuild:
     ) -> None:
         self.feeds = feeds
         self.policy = policy
-        self.spark: SparkSession = feeds.raw_sales.sparkSession
+        self.spark: SparkSession = feeds.spark
         self.broadcast_rows = (
             broadcast_rows if broadcast_rows is not None else broadcast_row_limit(self.spark)
         )
@@ -118,25 +118,27 @@ class NetMarginBuild:
 
     def _lookup_as(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` (derived from lookup ``name``, no larger) hinted by that lookup's size."""
+        return sized(df, self.lookup_size(name), self.broadcast_rows)
+
+    def lookup_size(self, name: str) -> int:
+        """Row count of one lookup, counted on first use."""
         if name not in self._lookup_rows:
-            group = _LOOKUP_GROUPS[name]
-            members = {n: getattr(self, n) for n, g in _LOOKUP_GROUPS.items() if g == group}
-            self._lookup_rows.update(bounded_row_counts(members, self.broadcast_rows))
-        return sized(df, self._lookup_rows[name], self.broadcast_rows)
+            self._lookup_rows.update(row_counts({name: getattr(self, name)}))
+        return self._lookup_rows[name]
 
     def lookup_rows(self) -> dict[str, int]:
-        """Checked (capped) row counts of the lookups sized so far."""
+        """Row counts of the lookups sized so far."""
         return dict(self._lookup_rows)
 
     def size_lookups(self) -> dict[str, int]:
-        """Check the size of every lookup now (one small job per lookup group)."""
-        for name in _LOOKUP_GROUPS:
-            self._lookup(name, getattr(self, name))
+        """Count the lookups not counted yet, all in one job."""
+        missing = {name: getattr(self, name) for name in _LOOKUPS if name not in self._lookup_rows}
+        self._lookup_rows.update(row_counts(missing))
         return self.lookup_rows()
 
     def lookup_relations(self) -> dict[str, DataFrame]:
         """The derived lookup relations, by name."""
-        return {name: getattr(self, name) for name in _LOOKUP_GROUPS}
+        return {name: getattr(self, name) for name in _LOOKUPS}
 
     def with_sales(self, sales: DataFrame) -> "NetMarginBuild":
         """A build of other sales rows that reuses this build's lookups and their sizes.
@@ -147,7 +149,7 @@ class NetMarginBuild:
         other = NetMarginBuild(
             self.feeds.with_sales(sales), self.policy, self.broadcast_rows, self._lookup_rows
         )
-        for name in _LOOKUP_GROUPS:
+        for name in _LOOKUPS:
             if name in self.__dict__:
                 other.__dict__[name] = self.__dict__[name]
         return other

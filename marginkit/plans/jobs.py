@@ -45,6 +45,11 @@ def _run_folder(spark: SparkSession, job: str) -> str:
     return shared_path(spark, job, uuid.uuid4().hex)
 
 
+def _stored(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    replace_table(df, target)
+    return read_table(spark, target, df.schema)
+
+
 # -- staged and intermediate relations ---------------------------------------
 
 
@@ -101,8 +106,9 @@ def costable_sales(spark, feeds_dir):
     return relation(spark, feeds_dir, "costable_sales")
 
 
-def orphan_quarantine(spark, feeds_dir):
-    return relation(spark, feeds_dir, "orphan_quarantine")
+def orphan_quarantine(spark, feeds_dir, target: str | None = None):
+    """Replace the stored orphan quarantine table and read it back."""
+    return _stored(spark, relation(spark, feeds_dir, "orphan_quarantine"), target or shared_path(spark, "orphan_quarantine"))
 
 
 def postal_zone(spark, feeds_dir):
@@ -145,8 +151,9 @@ def commercial_margin(spark, feeds_dir):
     return relation(spark, feeds_dir, "commercial_margin")
 
 
-def margin_quarantine(spark, feeds_dir):
-    return relation(spark, feeds_dir, "margin_quarantine")
+def margin_quarantine(spark, feeds_dir, target: str | None = None):
+    """Replace the stored margin quarantine table and read it back."""
+    return _stored(spark, relation(spark, feeds_dir, "margin_quarantine"), target or shared_path(spark, "margin_quarantine"))
 
 
 def commercial_rows(spark, feeds_dir):
@@ -200,12 +207,15 @@ def financial_rows(spark, feeds_dir):
 # -- the fact ---------------------------------------------------------------
 
 
-def net_margin_fact(spark: SparkSession, feeds_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def net_margin_fact(
+    spark: SparkSession, feeds_dir: str, policy: Policy = DEFAULT_POLICY, target: str | None = None
+) -> DataFrame:
     """Full build: publish the fact, both quarantines and the checks; return the fact.
 
-    Failed checks are logged; the published fact is returned as read back.
+    The tables under ``target`` replace those of the run before. Failed checks are
+    logged; the published fact is returned as read back.
     """
-    root = _run_folder(spark, "net_margin_fact")
+    root = target or shared_path(spark, "net_margin_fact")
     result = runs.run_full_build(feed_io.read_feeds(spark, feeds_dir), root, policy)
     return runs.read_published_fact(spark, root, result.fact_schema)
 
@@ -221,7 +231,7 @@ def publish_fact(spark: SparkSession, feeds_dir: str, target: str | None = None)
 
 def policy_override(spark: SparkSession, feeds_dir: str, policy: Policy = OVERRIDE_POLICY) -> DataFrame:
     """The full build (fact and quarantines) under another policy; no job logic changes."""
-    return net_margin_fact(spark, feeds_dir, policy)
+    return net_margin_fact(spark, feeds_dir, policy, shared_path(spark, "policy_override"))
 
 
 def build_named_relation(
@@ -338,7 +348,7 @@ def orphan_rebate_terms(spark, feeds_dir):
 
 def supplier_name_suggestions(spark, feeds_dir):
     build = _build(spark, feeds_dir)
-    mapping_rows = build.size_lookups()["stage_supplier_mapping"]
+    mapping_rows = build.lookup_size("stage_supplier_mapping")
     return reports.supplier_name_suggestions(
         build.orphan_quarantine, build.stage_supplier_mapping, mapping_rows, build.broadcast_rows
     )

@@ -118,6 +118,9 @@ def run_full_build(
     do not stop the publication (the quarantines already hold the bad rows).
     """
     build = NetMarginBuild(feeds, policy)
+    # Reads the dates of all landed rows, also those out of scope, so a date that
+    # cannot be read stops the run before anything is written.
+    build.stage_sales.agg(F.max("order_date"), F.max("invoice_date")).collect()
     build.size_lookups()
     spine = [build.resolve_warehouse, build.costed]
     for df in spine:
@@ -254,7 +257,8 @@ def refresh_fact(
         for df in spine:
             df.unpersist()
     mark = spark.createDataFrame([(newest,)], "high_water_mark timestamp_ntz")
-    replace_table(mark, f"{store}/{HIGH_WATER_MARK}")
+    # Marks are added, never replaced, so an interrupted write leaves the last one in place.
+    mark.write.mode("append").parquet(f"{store}/{HIGH_WATER_MARK}")
     return RefreshResult(previous, newest, batch, build.net_margin_fact.schema)
 
 

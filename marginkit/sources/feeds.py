@@ -7,7 +7,8 @@ file fails at the scan instead of drifting silently into the build.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,25 +16,30 @@ from pyspark.sql import types as T
 from marginkit.schemas import FEED_NAMES, raw_schema, sales_required_columns
 
 
-@dataclass(frozen=True)
 class RawFeeds:
-    """The eight landed feeds of one build, as lazy DataFrames."""
+    """The eight landed feeds of one build, each opened when it is first used.
 
-    raw_sales: DataFrame
-    raw_supplier_mapping: DataFrame
-    raw_supplier_board: DataFrame
-    warehouse_mapping: DataFrame
-    raw_shipping_fees: DataFrame
-    raw_list_prices: DataFrame
-    raw_rebates_template: DataFrame
-    raw_rebates_board: DataFrame
+    A feed is a DataFrame or a function that opens one, so a job never touches
+    feeds that it does not need.
+    """
+
+    def __init__(self, spark: SparkSession | None = None, **feeds: DataFrame | Callable[[], DataFrame]) -> None:
+        self.spark = spark or feeds["raw_sales"].sparkSession
+        self._feeds = feeds
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._feeds:
+            raise AttributeError(name)
+        if not isinstance(self._feeds[name], DataFrame):
+            self._feeds[name] = self._feeds[name]()
+        return self._feeds[name]
 
     def with_sales(self, sales: DataFrame) -> "RawFeeds":
         """Same lookups, other sales rows (a landed batch, a replay window...)."""
-        return replace(self, raw_sales=sales)
+        return RawFeeds(self.spark, **(self._feeds | {"raw_sales": sales}))
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in self._feeds}
 
 
 class MissingColumnsError(ValueError):
@@ -70,10 +76,10 @@ def read_feeds(spark: SparkSession, directory: str, spread_sales: bool = True) -
 
     The sales feed is spread over the cluster when it lands in too few splits.
     """
-    feeds = {name: read_feed(spark, directory, name) for name in FEED_NAMES}
+    feeds = {name: partial(read_feed, spark, directory, name) for name in FEED_NAMES}
     if spread_sales:
-        feeds["raw_sales"] = spread(feeds["raw_sales"])
-    return RawFeeds(**feeds)
+        feeds["raw_sales"] = lambda: spread(read_feed(spark, directory, "raw_sales"))
+    return RawFeeds(spark, **feeds)
 
 
 def require_columns(df: DataFrame, required: list[str], feed: str) -> None:

@@ -40,7 +40,7 @@ def start_orphan_monitor(
     summary = orphan_summary_stream(lookups, sales_stream, policy)
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch.coalesce(1), snapshot_dir)
+        replace_table(batch, snapshot_dir)
 
     writer = (
         summary.writeStream.outputMode("complete")

@@ -14,6 +14,7 @@ from marginkit.plans import jobs, runs
 from marginkit.plans.build import NetMarginBuild
 from marginkit.schemas import raw_schema
 from marginkit.sources.feeds import MissingColumnsError, conform_sales_table, load_csv_feed, read_feeds
+from tests.feeds_builder import make_feeds, sale
 
 
 def physical_plan(df) -> str:
@@ -42,7 +43,8 @@ def test_lookups_are_broadcast_only_below_the_checked_bound(spark, sf_dir):
         plan = physical_plan(bounded.asof_list_price)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert bounded.lookup_rows()["price_periods"] == 11
+    assert bounded.lookup_rows()["price_periods"] > 10
+    assert "stage_supplier_rates" in bounded.lookup_rows() and "rebate_dictionary" not in bounded.lookup_rows()
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
 
 
@@ -120,3 +122,24 @@ def test_full_build_publishes_fact_quarantines_and_checks(spark, sf_dir, tmp_pat
     assert checks.filter(F.col("check_name") == "not_null").count() == 26
     failed = {f[0] for f in result.failures}
     assert "fact_arithmetic" not in failed and "accepted_values" not in failed
+
+
+def test_a_relation_opens_only_the_feeds_it_needs(spark, sf_dir, tmp_path):
+    for feed in ("raw_sales", "raw_supplier_mapping"):
+        os.symlink(os.path.join(sf_dir, f"{feed}.parquet"), tmp_path / f"{feed}.parquet")
+    assert jobs.resolve_supplier(spark, str(tmp_path)).count() == jobs.resolve_supplier(spark, sf_dir).count()
+
+
+def test_an_unreadable_date_on_any_row_stops_the_build_before_it_writes(spark, tmp_path):
+    target = tmp_path / "fact"
+    feeds = make_feeds(spark, [sale(), sale(status="PENDING", orderDate="2025-99-01")])
+    with pytest.raises(Exception, match="2025-99-01"):
+        runs.run_full_build(feeds, str(target))
+    assert not target.exists()
+
+
+def test_quarantines_are_stored_and_replaced(spark, sf_dir, tmp_path):
+    for job in (jobs.orphan_quarantine, jobs.margin_quarantine):
+        target = str(tmp_path / job.__name__)
+        first = job(spark, sf_dir, target).count()
+        assert first == job(spark, sf_dir, target).count() == spark.read.parquet(target).count() > 0
