@@ -92,9 +92,9 @@ def shared_markers(docs: DataFrame, window: int) -> np.ndarray:
     place = F.col("place")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
     marked = shared.select(F.explode(F.array(*places)).alias("place"))
-    filled = marked.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    filled = marked.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (BITMAP_POWER - 6), np.int64)
-    bitmap[filled["at"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
+    bitmap[filled["at"].to_numpy()] = filled["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
