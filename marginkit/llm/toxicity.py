@@ -131,7 +131,8 @@ def character_model(docs: DataFrame) -> dict[str, float]:
                     padded = f"^^{word}$"
                     for i in range(len(padded) - 2):
                         grams[padded[i : i + 3]] += n
-            yield pd.DataFrame({"gram": list(grams), "n": list(grams.values())})
+            if grams:
+                yield pd.DataFrame({"gram": list(grams), "n": list(grams.values())})
 
     grams = docs.select("text").mapInPandas(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     counts = {r.gram: r.n for r in grams.orderBy(F.desc("n"), "gram").limit(MAX_TRIGRAMS).collect()}
