@@ -122,17 +122,20 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
             for row, words in _hashed_texts(batch, window, known):
                 hits = np.flatnonzero(_in_bitmap(shared, _markers(words, window)))
                 if len(hits):
-                    found.append((row, _run_hashes(words, window)[hits].view(np.int64), hits.astype(np.int32)))
+                    found.append((row, _run_hashes(words, window)[hits].view(np.int64), *word_ranges(hits.astype(np.int32), 1)))
             if found:
-                rows, hashes, starts = zip(*found, strict=True)
+                rows, hashes, begins, ends = zip(*found, strict=True)
                 keys = batch[["doc_id", "row_key"]].iloc[list(rows)].reset_index(drop=True)
-                yield keys.assign(hashes=hashes, starts=starts)
+                yield keys.assign(hashes=hashes, begins=begins, ends=ends)
 
-    # One row for each document, as the hashes are most of what has to be stored.
+    # One row for each document, as the hashes are most of what has to be stored. Windows
+    # mostly follow one another, so their places are kept as runs.
     listed = checkpointed(
-        docs.mapInPandas(find, "doc_id long, row_key long, hashes array<long>, starts array<int>")
+        docs.mapInPandas(find, "doc_id long, row_key long, hashes array<long>, begins array<int>, ends array<int>")
     )
-    windows = listed.select("doc_id", "row_key", F.explode(F.arrays_zip("hashes", "starts")).alias("at")).select(
+    runs = F.transform(F.arrays_zip("begins", "ends"), lambda run: F.sequence(run.begins, run.ends - 1))
+    placed = F.arrays_zip("hashes", F.flatten(runs).alias("starts"))
+    windows = listed.select("doc_id", "row_key", F.explode(placed).alias("at")).select(
         "doc_id", "row_key", F.col("at.hashes").alias("hash"), F.col("at.starts").alias("start")
     )
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
