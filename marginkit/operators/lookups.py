@@ -11,6 +11,7 @@ data never has to fit in memory.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,6 +48,16 @@ def sized(df: DataFrame, rows: int | None, limit: int) -> DataFrame:
     return df
 
 
+def spread_nulls(key: Column, by: Sequence[str]) -> Column:
+    """A long ``key`` in which numbers above any long stand for NULL, chosen by the ``by`` columns.
+
+    Rows with a NULL key match nothing. In a join that shuffles they would all meet
+    in one task; this way they go to all tasks.
+    """
+    beyond = F.lit(Decimal(10**19)) + F.pmod(F.xxhash64(*by), F.lit(1_000_000))
+    return F.coalesce(key.cast("decimal(20,0)"), beyond.cast("decimal(20,0)"))
+
+
 def collapse_max(df: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """One row per distinct key (NULLs grouping together) with the largest
     non-null value of each column, taken independently.

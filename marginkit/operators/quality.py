@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions.columns import margin_pct, money, z
-from marginkit.operators.routing import quarantine_reason, within_bounds
-from marginkit.policy import COMMERCIAL, DELIVERY, FINANCIAL, FORMULA_VERSIONS, NO_MATCH
+from marginkit.operators.routing import in_scope, is_orphan, within_bounds
+from marginkit.policy import COMMERCIAL, FINANCIAL, FORMULA_VERSIONS
 
 # Columns that must never be NULL, per named relation (in check order).
 REQUIRED_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -77,113 +77,70 @@ def null_counts(relations: dict[str, DataFrame], required=REQUIRED_COLUMNS) -> D
     return reduce(DataFrame.unionByName, parts)
 
 
-def _pairs_from_counts(relation_of: dict[str, str], column_of: dict[str, str], counts: DataFrame) -> DataFrame:
-    pairs = F.array(
+def null_counts_in_one_pass(df: DataFrame, checks: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """NULL counts of relations that are parts of ``df``: (relation, column, condition of its rows)."""
+    counts = df.agg(
         *[
-            F.struct(
-                F.lit(relation_of[k]).alias("relation"),
-                F.lit(column_of[k]).alias("column_name"),
-                F.col(k).cast("bigint").alias("violations"),
-            )
-            for k in relation_of
+            F.count_if(F.coalesce(member, F.lit(False)) & F.col(column).isNull()).alias(f"_n{i}")
+            for i, (_, column, member) in enumerate(checks)
         ]
     )
-    return counts.select(F.inline(pairs))
+    pairs = [
+        F.struct(
+            F.lit(relation).alias("relation"),
+            F.lit(column).alias("column_name"),
+            F.col(f"_n{i}").cast("bigint").alias("violations"),
+        )
+        for i, (relation, column, _) in enumerate(checks)
+    ]
+    return counts.select(F.inline(F.array(*pairs)))
 
 
-def build_null_counts(build, fact: DataFrame | None = None) -> DataFrame:
-    """The not-null checks of a build, with one pass per base relation.
+def build_null_counts(build, fact: DataFrame | None = None, quarantine: DataFrame | None = None) -> DataFrame:
+    """The not-null checks of a build, with one pass for each group of relations.
 
-    The line-level relations are projections or filters of three bases (the
-    resolved lines, the costed lines and the rebated line-agreement rows), so
-    each base is aggregated once with a conditional count per check instead
-    of scanning every relation separately. Same result as ``null_counts``
-    over ``build.relations()``; ``fact`` may be the published fact.
+    The line-level relations are parts of the resolved lines, the costed lines, the
+    rebated lines and the fact. Fact rows without an eligibility are the commercial
+    ones, whatever their version says. ``fact`` and ``quarantine`` may be the
+    published tables.
     """
-    policy = build.policy
     fact = build.net_margin_fact if fact is None else fact
-    not_delivery = F.col("line_category") != F.lit(DELIVERY)
-    reason = quarantine_reason("net_margin_pct", policy)
-    specs = {
-        "resolve_warehouse": (
+    every = F.lit(True)
+    grouped = [
+        (
             build.resolve_warehouse,
-            [
-                ("resolve_warehouse", "clean_supplier", F.lit(True)),
-                (
-                    "orphan_quarantine",
-                    "clean_supplier",
-                    (F.col("clean_supplier") == F.lit(NO_MATCH)) & not_delivery,
-                ),
-            ],
+            [("resolve_warehouse", "clean_supplier", every), ("orphan_quarantine", "clean_supplier", is_orphan())],
         ),
-        "costed": (
+        (
             build.costed,
             [
-                ("shipping_costs", "clean_supplier", F.lit(True)),
-                ("line_revenue", "revenue", F.lit(True)),
-                ("line_cost", "total_cost", F.lit(True)),
-                ("line_profit", "net_profit", F.lit(True)),
-                ("margin_quarantine", reason, not_delivery & reason.isNotNull()),
-                ("commercial_rows", F.lit(COMMERCIAL), within_bounds("net_margin_pct", policy)),
+                ("shipping_costs", "clean_supplier", every),
+                ("line_revenue", "revenue", every),
+                ("line_cost", "total_cost", every),
+                ("line_profit", "net_profit", every),
             ],
         ),
-        "rebated": (
+        (
             build.rebated,
+            [(name, name, every) for name in ("rebate_amount", "financial_revenue")]
+            + [("rebate_eligibility", "rebate_eligible", every)],
+        ),
+        (
+            fact,
             [
-                ("rebate_eligibility", "rebate_eligible", F.lit(True)),
-                ("rebate_amount", "rebate_amount", F.lit(True)),
-                ("financial_revenue", "financial_revenue", F.lit(True)),
-                (
-                    "financial_rows",
-                    F.lit(FINANCIAL),
-                    within_bounds("financial_net_margin_pct", policy),
-                ),
+                ("commercial_rows", "formula_version", F.col("rebate_eligible").isNull()),
+                ("financial_rows", "formula_version", F.col("rebate_eligible").isNotNull()),
+                ("net_margin_fact", "formula_version", every),
             ],
         ),
-    }
-    names = {
-        "margin_quarantine": "quarantine_reason",
-        "commercial_rows": "formula_version",
-        "financial_rows": "formula_version",
-    }
-    parts = []
-    for base, (df, checks) in specs.items():
-        aggs, relation_of, column_of = [], {}, {}
-        for i, (rel, value, member) in enumerate(checks):
-            v = F.col(value) if isinstance(value, str) else value
-            key = f"_{base}_{i}"
-            aggs.append(F.count_if(F.coalesce(member, F.lit(False)) & v.isNull()).alias(key))
-            relation_of[key] = rel
-            column_of[key] = value if isinstance(value, str) else names[rel]
-        parts.append(_pairs_from_counts(relation_of, column_of, df.agg(*aggs)))
-    small = [pair for pair in REQUIRED_COLUMNS if pair[0] not in _LINE_LEVEL]
-    relations = {rel: getattr(build, rel) for rel, _ in small}
-    relations["net_margin_fact"] = fact
-    parts.append(null_counts(relations, small))
-    ordered = reduce(DataFrame.unionByName, parts)
-    order = {pair: i for i, pair in enumerate(REQUIRED_COLUMNS)}
-    rank = F.create_map(
-        *[x for (rel, c), i in order.items() for x in (F.lit(f"{rel}.{c}"), F.lit(i))]
-    )
-    return ordered.withColumn("_order", rank[F.concat_ws(".", "relation", "column_name")]).orderBy(
-        "_order"
-    ).drop("_order")
-
-
-_LINE_LEVEL = {
-    "resolve_warehouse",
-    "orphan_quarantine",
-    "shipping_costs",
-    "line_revenue",
-    "line_cost",
-    "line_profit",
-    "margin_quarantine",
-    "commercial_rows",
-    "rebate_eligibility",
-    "rebate_amount",
-    "financial_revenue",
-    "financial_rows",
-}
+    ]
+    done = {relation for _, checks in grouped for relation, _, _ in checks}
+    rest = [pair for pair in REQUIRED_COLUMNS if pair[0] not in done]
+    relations = {relation: getattr(build, relation) for relation, _ in rest}
+    if quarantine is not None:
+        relations["margin_quarantine"] = quarantine
+    parts = [null_counts_in_one_pass(df, checks) for df, checks in grouped]
+    return reduce(DataFrame.unionByName, [*parts, null_counts(relations, rest)])
 
 
 def accepted_values(
@@ -340,42 +297,32 @@ def fact_arithmetic(fact: DataFrame) -> DataFrame:
 def row_accounting(build) -> DataFrame:
     """(formula_version, outcome, n) for all six outcomes of a sales row.
 
-    Each count is one single-pass aggregation; the six rows are unioned, so
-    every outcome appears even when its count is 0.
+    Each relation is aggregated once for all of its outcomes, and every outcome
+    appears even when its count is 0.
     """
     policy = build.policy
-    staged = build.stage_sales
-    scope_cond = (
-        F.col("line_category").isin(list(policy.categories))
-        & (F.col("sales_status") == F.lit(policy.invoiced_status))
-        & (F.col("invoice_date") >= F.lit(policy.invoice_cutoff))
-    )
-    costed = build.costed.withColumn("_reason", quarantine_reason("net_margin_pct", policy))
-    rebated = build.rebated
-
-    def one(df: DataFrame, version: str | None, outcome: str, n: Column) -> DataFrame:
-        return df.agg(n.cast("bigint").alias("n")).select(
-            F.lit(version).cast("string").alias("formula_version"),
-            F.lit(outcome).alias("outcome"),
-            "n",
-        )
 
+    def outcomes(df: DataFrame, version: str | None, **members: Column) -> DataFrame:
+        counts = df.agg(*[F.count_if(F.coalesce(m, F.lit(False))).alias(name) for name, m in members.items()])
+        rows = [
+            F.struct(
+                F.lit(version).cast("string").alias("formula_version"),
+                F.lit(name).alias("outcome"),
+                F.col(name).cast("bigint").alias("n"),
+            )
+            for name in members
+        ]
+        return counts.select(F.inline(F.array(*rows)))
+
+    def missed(condition: Column) -> Column:
+        return ~F.coalesce(condition, F.lit(False))
+
+    commercial = within_bounds("net_margin_pct", policy)
+    financial = within_bounds("financial_net_margin_pct", policy)
     parts = [
-        one(staged, None, "out_of_scope", F.count_if(~F.coalesce(scope_cond, F.lit(False)))),
-        one(build.orphan_quarantine, None, "orphan", F.count(F.lit(1))),
-        one(costed, COMMERCIAL, "fact", F.count_if(within_bounds("net_margin_pct", policy))),
-        one(
-            costed,
-            COMMERCIAL,
-            "quarantined",
-            F.count_if((F.col("line_category") != "DELIVERY") & F.col("_reason").isNotNull()),
-        ),
-        one(rebated, FINANCIAL, "fact", F.count_if(within_bounds("financial_net_margin_pct", policy))),
-        one(
-            rebated,
-            FINANCIAL,
-            "dropped",
-            F.count_if(~F.coalesce(within_bounds("financial_net_margin_pct", policy), F.lit(False))),
-        ),
+        outcomes(build.stage_sales, None, out_of_scope=missed(in_scope(policy))),
+        outcomes(build.resolve_warehouse, None, orphan=is_orphan()),
+        outcomes(build.costed, COMMERCIAL, fact=commercial, quarantined=missed(commercial)),
+        outcomes(build.rebated, FINANCIAL, fact=financial, dropped=missed(financial)),
     ]
     return reduce(DataFrame.unionByName, parts)

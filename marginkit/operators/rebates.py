@@ -55,10 +55,10 @@ def rebate_dictionary(deduped: DataFrame, agreements: DataFrame) -> DataFrame:
     )
 
 
-def attach_rebates(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Every dictionary row with the line's reference_id; NULL never matches."""
+def attach_rebates(lines: DataFrame, dictionary: DataFrame, key: Column) -> DataFrame:
+    """Every dictionary row whose reference_id is the line's ``key``; NULL never matches."""
     d = dictionary.withColumnRenamed("reference_id", "_reference_id")
-    joined = dictionary_join(lines, d, [(F.col("reference_id"), F.col("_reference_id"))])
+    joined = dictionary_join(lines, d, [(key, F.col("_reference_id"))])
     return joined.drop("_reference_id")
 
 
@@ -96,33 +96,3 @@ def add_rebate(df: DataFrame, policy: Policy) -> DataFrame:
     return df.withColumn("rebate_eligible", eligibility_column(policy)).withColumn(
         "rebate_amount", rebate_amount_column()
     )
-
-
-def terms_by_reference(dictionary: DataFrame) -> DataFrame:
-    """The dictionary as one row per reference_id with all its agreement rows in an array.
-
-    A reference's array holds one entry per matching agreement row, the same
-    rows a plain join would fan out to, so joining it keeps one row per line.
-    """
-    term = F.struct(
-        F.lit(True).alias("is_financial"),
-        *[F.col(c).alias(c) for c in DICTIONARY_COLUMNS],
-    )
-    return (
-        dictionary.filter(F.col("reference_id").isNotNull())
-        .groupBy("reference_id")
-        .agg(F.collect_list(term).alias("terms"))
-    )
-
-
-def version_slots(terms: Column, template: DataFrame) -> Column:
-    """Array of the rows a line yields: one commercial slot, then one financial
-    slot per matched agreement (a single empty one when nothing matched)."""
-    fields = template.schema["terms"].dataType.elementType.fields
-
-    def slot(financial: bool) -> Column:
-        return F.struct(
-            F.lit(financial).alias("is_financial"),
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields[1:]],
-        )
-    return F.concat(F.array(slot(False)), F.coalesce(terms, F.array(slot(True))))

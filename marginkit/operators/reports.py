@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginkit.functions.columns import lenient_integer, month_start, strict_date, z
+from marginkit.functions.columns import OPEN_RIM_MAX, lenient_integer, month_start, strict_date, z
 from marginkit.functions.text import name_normal_form
 from marginkit.operators.lookups import sized
 from marginkit.operators.rebates import eligibility_column, rebate_amount_column
+from marginkit.operators.routing import within_bounds
 from marginkit.policy import COMMERCIAL, DELIVERY, FINANCIAL, NO_MATCH, Policy
 from marginkit.schemas import LINE_IDENTITY, LOADED_AT, TOTAL, sales_required_columns
 
@@ -445,3 +446,119 @@ def sales_cast_rejects(raw: DataFrame) -> DataFrame:
         "order_number", "invoice_number", "column_name", "raw_value"
     )
 
+
+# -- supplier, order and agreement follow-up -----------------------------------
+
+
+def fee_card_gaps(zoned: DataFrame, fees: DataFrame) -> DataFrame:
+    """Zones and rim bands with costed lines but no row on the rate card.
+
+    ``zoned`` are costable lines with their postal zone. A fee row fills its own band,
+    or both bands if it holds for all rims; its fee may be missing.
+    """
+    rim = z("rim_diameter")
+    lines = zoned.filter(
+        not_delivery() & F.col("clean_warehouse").isNotNull() & (F.col("customer_fsa") != "") & rim.between(0, OPEN_RIM_MAX)
+    )
+    small = rim <= 18
+    keys = ["clean_supplier", "clean_warehouse", "customer_fsa", "rim_min", "rim_max"]
+    used = (
+        lines.withColumns(
+            {"rim_min": F.when(small, 0).otherwise(19), "rim_max": F.when(small, 18).otherwise(OPEN_RIM_MAX)}
+        )
+        .groupBy(*keys)
+        .agg(n_rows().alias("lines"), F.sum(z("line_quantity")).cast("bigint").alias("units"))
+    )
+    u, f = used.alias("u"), fees.alias("f")
+    same_band = (F.col("u.rim_min") == F.col("f.rim_min")) & (F.col("u.rim_max") == F.col("f.rim_max"))
+    all_rims = (F.col("f.rim_min") == 0) & (F.col("f.rim_max") == OPEN_RIM_MAX)
+    return u.join(
+        f,
+        (F.col("u.clean_supplier") == F.col("f.clean_supplier"))
+        & (F.col("u.clean_warehouse") == F.col("f.warehouse"))
+        & (F.col("u.customer_fsa") == F.col("f.fsa"))
+        & (same_band | all_rims),
+        "left_anti",
+    )
+
+
+def margin_trend_by_supplier(by_month: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Change of each supplier's margins from one calendar month to the next, in points.
+
+    A first month, or one after a gap, has no change. ``by_month`` is
+    ``margin_by_supplier_month``.
+    """
+
+    def margin(version: str) -> Column:
+        return F.max(F.when(F.col("formula_version") == version, F.col("margin_pct")))
+
+    months = (
+        by_month.filter(F.col("clean_supplier") != NO_MATCH)
+        .groupBy("clean_supplier", "invoice_month")
+        .agg(margin(COMMERCIAL).alias("commercial_margin_pct"), margin(FINANCIAL).alias("financial_margin_pct"))
+    )
+    w = Window.partitionBy("clean_supplier").orderBy("invoice_month")
+    follows = F.lag("invoice_month").over(w) == F.add_months("invoice_month", -1)
+
+    def change(column: str) -> Column:
+        return F.when(follows, F.col(column) - F.lag(column).over(w))
+
+    changed = months.withColumns(
+        {"commercial_change": change("commercial_margin_pct"), "financial_change": change("financial_margin_pct")}
+    )
+    largest = F.greatest(F.abs("commercial_change"), F.abs("financial_change"))
+    return changed.withColumn("moves_sharply", F.coalesce(largest > threshold, F.lit(False)))
+
+
+def rebate_accrual(accruing: DataFrame, windows: DataFrame, policy: Policy) -> DataFrame:
+    """Rebates earned over each whole agreement window, also by lines not invoiced yet."""
+    pending = (F.col("sales_status") != policy.invoiced_status) | F.col("invoice_date").isNull()
+    early = F.col("invoice_date") < F.lit(policy.invoice_cutoff)
+    parts = {
+        "rebate_invoiced": ~pending & ~early,
+        "rebate_before_cutoff": ~pending & early,
+        "rebate_pending": pending,
+    }
+    earned = (
+        accruing.filter(F.col("rebate_eligible") == "Yes")
+        .groupBy("rebate_agreement_number", "rebate_start_date", "rebate_end_date")
+        .agg(
+            n_rows().alias("lines"),
+            F.sum(z("line_quantity")).cast("bigint").alias("units"),
+            *[total(F.when(part, F.col("rebate_amount"))).alias(name) for name, part in parts.items()],
+        )
+        .withColumnRenamed("rebate_agreement_number", "agreement_number")
+    )
+    keys = ["agreement_number", "rebate_start_date", "rebate_end_date"]
+    return windows.select(*keys).join(earned, keys, "left").fillna(0, ["lines", "units"]).select(
+        *keys, "lines", "units", *[z(name).cast(TOTAL).alias(name) for name in parts]
+    )
+
+
+def order_profit(costed: DataFrame, orphans: DataFrame, policy: Policy) -> DataFrame:
+    """What each whole order earns, and how many of its lines are still held in quarantine.
+
+    Held lines add nothing to the totals.
+    """
+    kept = F.coalesce(within_bounds("net_margin_pct", policy), F.lit(False))
+    amounts = {
+        "delivery_revenue_total": F.when(F.col("line_category") == DELIVERY, F.col("revenue")),
+        "shipping_cost_total": F.col("base_shipping_cost") + F.col("supplier_delivery_fee"),
+        "revenue_total": F.col("revenue"),
+        "total_cost_total": F.col("total_cost"),
+        "net_profit_total": F.col("net_profit"),
+    }
+    lines = costed.select("order_number", kept.alias("kept"), *[F.when(kept, a).alias(n) for n, a in amounts.items()])
+    held = orphans.select("order_number", F.lit(False).alias("kept"))
+    orders = (
+        lines.unionByName(held, allowMissingColumns=True)
+        .groupBy("order_number")
+        .agg(
+            F.count_if("kept").alias("lines"),
+            F.count_if(~F.col("kept")).alias("held_lines"),
+            *[z(F.sum(name)).cast(TOTAL).alias(name) for name in amounts],
+        )
+    )
+    revenue = F.col("revenue_total").cast("double")
+    share = F.col("net_profit_total").cast("double") / revenue * 100
+    return orders.withColumn("net_margin_pct", F.when(F.col("revenue_total") != 0, share))

@@ -17,18 +17,22 @@ from marginkit.schemas import (
 )
 
 
-def scope_sales(sales: DataFrame, policy: Policy) -> DataFrame:
-    """Lines of an accepted category, invoiced, on or after the invoice cutoff.
+def in_scope(policy: Policy) -> Column:
+    """An accepted category, invoiced, on or after the invoice cutoff.
 
-    Category and status are compared exactly; a NULL in any test drops the row.
+    Category and status are compared exactly; the result is NULL or false for a row with a NULL.
     """
-    return sales.filter(
+    return (
         F.col("line_category").isin(list(policy.categories))
         & (F.col("sales_status") == F.lit(policy.invoiced_status))
         & (F.col("invoice_date") >= F.lit(policy.invoice_cutoff))
     )
 
 
+def scope_sales(sales: DataFrame, policy: Policy) -> DataFrame:
+    return sales.filter(in_scope(policy))
+
+
 def resolve_supplier(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     """Attach the clean supplier by exact spelling; 'NO_MATCH' when unmapped or mapped to NULL."""
     m = mapping.select(
@@ -67,11 +71,13 @@ def costable_sales(resolved: DataFrame) -> DataFrame:
     return resolved.filter((F.col("clean_supplier") != F.lit(NO_MATCH)) | is_delivery())
 
 
+def is_orphan() -> Column:
+    """A line other than DELIVERY whose supplier spelling maps to no clean supplier."""
+    return (F.col("clean_supplier") == F.lit(NO_MATCH)) & (F.col("line_category") != F.lit(DELIVERY))
+
+
 def orphan_quarantine(resolved: DataFrame) -> DataFrame:
-    """Non-delivery lines whose supplier spelling maps to no clean supplier."""
-    return resolved.filter(
-        (F.col("clean_supplier") == F.lit(NO_MATCH)) & (F.col("line_category") != F.lit(DELIVERY))
-    ).select(*ORPHAN_COLUMNS)
+    return resolved.filter(is_orphan()).select(*ORPHAN_COLUMNS)
 
 
 def quarantine_reason(margin: str, policy: Policy) -> Column:
@@ -130,15 +136,15 @@ def financial_rows(financial: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def version_rows(slots: DataFrame, is_financial: Column, policy: Policy) -> DataFrame:
-    """Fact rows of both versions from exploded slots of costed lines.
+def version_rows(lines: DataFrame, is_financial: Column, policy: Policy) -> DataFrame:
+    """Fact rows of both versions from costed lines that appear once per version.
 
-    A commercial slot is a slot without rebate: its rebate is 0 and its
-    eligibility NULL, so one revenue, profit and margin formula serves both
-    versions (revenue plus rebate, minus cost). Each slot is then kept or
-    dropped by its own version's margin bounds.
+    A commercial row earns no rebate: its rebate is 0 and its eligibility NULL,
+    so one revenue, profit and margin formula serves both versions (revenue plus
+    rebate, minus cost). Each row is then kept or dropped by its own version's
+    margin bounds.
     """
-    rebated = slots.withColumn(
+    rebated = lines.withColumn(
         "rebate_eligible", F.when(is_financial, eligibility_column(policy))
     ).withColumn("rebate_amount", rebate_amount_column())
     measured = (

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.functions.columns import z
@@ -32,6 +32,7 @@ from marginkit.operators.lookups import (
     dictionary_join,
     row_counts,
     sized,
+    spread_nulls,
     to_periods,
 )
 from marginkit.policy import DEFAULT_POLICY, Policy
@@ -113,13 +114,15 @@ class NetMarginBuild:
     # -- lookup sizing -------------------------------------------------------
 
     def _lookup(self, name: str, df: DataFrame) -> DataFrame:
-        """The lookup, hinted for broadcast when its checked size allows."""
-        return self._lookup_as(name, df)
-
-    def _lookup_as(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` (derived from lookup ``name``, no larger) hinted by that lookup's size."""
+        """``df`` (lookup ``name``, or no larger) hinted for broadcast when its checked size allows."""
         return sized(df, self.lookup_size(name), self.broadcast_rows)
 
+    def _line_key(self, name: str, key: Column) -> Column:
+        """The lines' key into lookup ``name``, fit for a shuffle when the lookup is not broadcast."""
+        if self.lookup_size(name) <= self.broadcast_rows:
+            return key
+        return spread_nulls(key, ["order_number", "invoice_number", "article_id"])
+
     def lookup_size(self, name: str) -> int:
         """Row count of one lookup, counted on first use."""
         if name not in self._lookup_rows:
@@ -346,7 +349,7 @@ class NetMarginBuild:
         joined = asof_join(
             lines,
             periods,
-            F.col("mspn"),
+            self._line_key("price_periods", F.col("mspn")),
             F.col("_p_mspn"),
             F.col("order_date"),
             F.col("_p_from"),
@@ -370,10 +373,35 @@ class NetMarginBuild:
     def rebate_dictionary(self) -> DataFrame:
         return rebates.rebate_dictionary(self.dedup_rebate_terms, self.stage_rebate_agreements)
 
-    def _with_terms(self, lines: DataFrame) -> DataFrame:
+    def _with_terms(self, lines: DataFrame, key: Column | None = None, terms: DataFrame | None = None) -> DataFrame:
+        """Lines with their reference's agreement rows (``terms``: a part of the dictionary)."""
+        key = F.col("reference_id") if key is None else key
         return rebates.attach_rebates(
-            lines, self._lookup("rebate_dictionary", self.rebate_dictionary)
+            lines,
+            self._lookup("rebate_dictionary", self.rebate_dictionary if terms is None else terms),
+            self._line_key("rebate_dictionary", key),
+        )
+
+    @cached_property
+    def rebate_windows(self) -> DataFrame:
+        """Each agreement window that can earn rebates, once."""
+        valid = F.col("rebate_status").isin(list(self.policy.rebate_valid_statuses))
+        dated = F.col("rebate_start_date").isNotNull() & F.col("rebate_end_date").isNotNull()
+        return (
+            self.stage_rebate_agreements.filter(valid & dated)
+            .groupBy("agreement_number", "rebate_start_date", "rebate_end_date")
+            .agg(F.max("rebate_status").alias("rebate_status"))
+        )
+
+    @cached_property
+    def accruing_lines(self) -> DataFrame:
+        """Invoiced and pending lines, once per agreement window of their reference, with their rebate."""
+        lines = self.stage_sales.filter(
+            F.col("line_category").isin(list(self.policy.categories))
+            & F.col("sales_status").isin(self.policy.invoiced_status, "PENDING")
         )
+        terms = rebates.rebate_dictionary(self.dedup_rebate_terms, self.rebate_windows)
+        return rebates.add_rebate(self._with_terms(self._priced(lines), terms=terms), self.policy)
 
     @cached_property
     def attach_rebates(self) -> DataFrame:
@@ -439,26 +467,17 @@ class NetMarginBuild:
     def net_margin_fact(self) -> DataFrame:
         """Both formula versions of every costed line, from a single pass over the lines.
 
-        Each line is joined once to its price and to its reference's agreement
-        rows (pre-grouped, so the join does not fan out), then exploded into
-        one COMMERCIAL_V1 slot and one FINANCIAL_V1 slot per agreement; each
-        slot is kept or dropped by its own version's bounds. The result equals
-        ``commercial_rows`` union ``financial_rows`` as a bag, without reading
-        the sales twice.
+        Each line appears once per version, and only its financial row looks for
+        agreements. The result equals ``commercial_rows`` union ``financial_rows``
+        as a bag, without reading the sales twice.
         """
-        grouped = rebates.terms_by_reference(self.rebate_dictionary)
-        grouped = self._lookup_as("rebate_dictionary", grouped).withColumnRenamed(
-            "reference_id", "_t_reference_id"
+        versions = self._priced(self.costed).withColumn(
+            "_is_financial", F.explode(F.array(F.lit(False), F.lit(True)))
         )
-        lines = self._priced(self.costed)
-        joined = lines.join(grouped, F.col("reference_id") == F.col("_t_reference_id"), "left")
-        slots = joined.withColumn("_slot", F.explode(rebates.version_slots(F.col("terms"), grouped)))
-        exploded = slots.select(
-            *[c for c in lines.columns if c not in ("net_profit", "net_margin_pct")],
-            F.col("_slot.is_financial").alias("_is_financial"),
-            *[F.col(f"_slot.{c}").alias(c) for c in rebates.DICTIONARY_COLUMNS],
+        reference = F.when(F.col("_is_financial"), F.col("reference_id"))
+        return routing.version_rows(
+            self._with_terms(versions, reference), F.col("_is_financial"), self.policy
         )
-        return routing.version_rows(exploded, F.col("_is_financial"), self.policy)
 
     @cached_property
     def net_margin_fact_by_union(self) -> DataFrame:

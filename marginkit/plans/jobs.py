@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginkit.operators import quality, reports
+from marginkit.operators import measures, quality, reports
 from marginkit.plans import runs
 from marginkit.plans.build import RELATION_NAMES, NetMarginBuild
 from marginkit.policy import DEFAULT_POLICY, Policy
@@ -220,6 +220,15 @@ def net_margin_fact(
     return runs.read_published_fact(spark, root, result.fact_schema)
 
 
+def fact_from_csv_feeds(
+    spark: SparkSession, feeds_dir: str, table: str = "net_margin_fact", target: str | None = None
+) -> DataFrame:
+    """Full build from feeds delivered as CSV text; returns the fact as the named table holds it."""
+    root = target or shared_path(spark, "fact_from_csv_feeds")
+    result = runs.run_full_build(feed_io.read_csv_feeds(spark, feeds_dir), root, table=table)
+    return spark.table(table).select(*result.fact_schema.fieldNames())
+
+
 def publish_fact(spark: SparkSession, feeds_dir: str, target: str | None = None) -> DataFrame:
     """Replace the stored fact (partitioned by formula_version) and read it back."""
     build = _build(spark, feeds_dir)
@@ -325,7 +334,9 @@ def audit_version_order(spark, feeds_dir):
 
 
 def audit_fact_arithmetic(spark, feeds_dir):
-    return quality.fact_arithmetic(_build(spark, feeds_dir).net_margin_fact)
+    """Store the fact and audit it as stored, so the amounts are read and not worked out again."""
+    target = shared_path(spark, "audit_fact_arithmetic", "net_margin_fact")
+    return quality.fact_arithmetic(publish_fact(spark, feeds_dir, target))
 
 
 def audit_row_accounting(spark, feeds_dir):
@@ -399,6 +410,25 @@ def rebate_policy_what_if(spark, feeds_dir):
     return reports.rebate_policy_what_if(build.rebate_inputs, build.policy)
 
 
+def fee_card_gaps(spark, feeds_dir):
+    build = _build(spark, feeds_dir)
+    return reports.fee_card_gaps(measures.add_postal_zone(build.costable_sales), build.dedup_shipping_fees)
+
+
+def margin_trend_by_supplier(spark, feeds_dir):
+    return reports.margin_trend_by_supplier(margin_by_supplier_month(spark, feeds_dir))
+
+
+def rebate_accrual_by_agreement_window(spark, feeds_dir):
+    build = _build(spark, feeds_dir)
+    return reports.rebate_accrual(build.accruing_lines, build.rebate_windows, build.policy)
+
+
+def order_profit(spark, feeds_dir):
+    build = _build(spark, feeds_dir)
+    return reports.order_profit(build.costed, build.orphan_quarantine, build.policy)
+
+
 # -- landed-feed reports ------------------------------------------------------
 
 

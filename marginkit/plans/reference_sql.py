@@ -1,71 +1,14 @@
-"""Reference SQL of the relations and reports, for cross-checking the jobs.
+"""SQL of the reports, stated over the landed feeds and the named relations.
 
-``sql/relations.sql`` defines every staged and intermediate relation as a
-common table expression over the landed feeds; ``sql/<name>.sql`` holds the
-final query of a report. ``reference_sql(name)`` joins the two into one
-statement that any SQL engine with the feeds registered as views can run.
+Any SQL engine that has those tables can run a statement to check a report.
 """
 
 from __future__ import annotations
 
-import re
-from functools import cache
 from pathlib import Path
-from string import Template
-
-from marginkit.policy import DEFAULT_POLICY, Policy
 
 SQL_DIR = Path(__file__).parent / "sql"
-_RELATIONS_FILE = "relations.sql"
-
-
-@cache
-def _prelude_template() -> str:
-    return (SQL_DIR / _RELATIONS_FILE).read_text()
-
-
-def _quote(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
-
-
-def relation_prelude(policy: Policy = DEFAULT_POLICY, sales_filter: str = "TRUE") -> str:
-    """The relation definitions for one policy, over the sales rows ``sales_filter`` keeps."""
-    return Template(_prelude_template()).substitute(
-        sales_filter=sales_filter,
-        valid_statuses=", ".join(_quote(s) for s in policy.rebate_valid_statuses),
-        rebate_date=policy.rebate_date_field,
-        lower_bound=repr(policy.margin_lower_bound),
-        upper_bound=repr(policy.margin_upper_bound),
-    )
-
-
-@cache
-def defined_relations() -> tuple[str, ...]:
-    """Relations defined in the prelude, in definition order."""
-    return tuple(re.findall(r"^(\w+) AS \($", _prelude_template(), flags=re.MULTILINE))
-
-
-def reference_names() -> list[str]:
-    files = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != _RELATIONS_FILE)
-    return sorted(set(files) | set(defined_relations()))
-
 
-def reference_sql(
-    name: str, policy: Policy = DEFAULT_POLICY, sales_filter: str = "TRUE"
-) -> str:
-    """One runnable statement computing the named relation or report.
 
-    A report file may start with ``-- sales: <condition>`` to restrict the
-    sales rows the relations see (a replay up to a load time, say).
-    """
-    path = SQL_DIR / f"{name}.sql"
-    if path.exists():
-        final = path.read_text()
-        first = final.splitlines()[0] if final else ""
-        if first.startswith("-- sales:"):
-            sales_filter = first.removeprefix("-- sales:").strip()
-    elif name in defined_relations():
-        final = f"SELECT * FROM {name}\n"
-    else:
-        raise KeyError(f"no reference SQL for {name!r}")
-    return relation_prelude(policy, sales_filter) + final
+def reference_sql(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()

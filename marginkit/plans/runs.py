@@ -1,9 +1,9 @@
 """Jobs that write: the full build, incremental refresh and replays.
 
 The full build publishes the fact (partitioned by formula_version, fully
-replaced), both quarantines and the check results in one run. The line spine
-feeds all of them, so it is persisted for the run and released at the end; a
-lost executor only costs recomputing its blocks from the lineage.
+replaced), both quarantines and the check results in one run. Each table comes
+straight from the feeds: reading the few columns it needs again costs less than
+keeping wide copies of all lines on the executors.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import logging
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,14 +52,16 @@ class BuildResult:
         return f"{self.root}/{name}"
 
 
-def check_results(build: NetMarginBuild, fact: DataFrame | None = None) -> DataFrame:
+def check_results(
+    build: NetMarginBuild, fact: DataFrame | None = None, quarantine: DataFrame | None = None
+) -> DataFrame:
     """All checks and audits of a build as (check_name, relation, detail, violations).
 
-    Every check appears, with 0 violations when it passes. ``fact`` is the
-    published fact when the checks run after publication.
+    Every check appears, with 0 violations when it passes. ``fact`` and
+    ``quarantine`` are the published tables when the checks run after publication.
     """
     fact = build.net_margin_fact if fact is None else fact
-    nulls = quality.build_null_counts(build, fact).select(
+    nulls = quality.build_null_counts(build, fact, quarantine).select(
         F.lit("not_null").alias("check_name"),
         "relation",
         F.col("column_name").alias("detail"),
@@ -110,10 +111,15 @@ def check_results(build: NetMarginBuild, fact: DataFrame | None = None) -> DataF
 
 
 def run_full_build(
-    feeds: RawFeeds, root: str, policy: Policy = DEFAULT_POLICY, checks: bool = True
+    feeds: RawFeeds,
+    root: str,
+    policy: Policy = DEFAULT_POLICY,
+    checks: bool = True,
+    table: str | None = None,
 ) -> BuildResult:
     """Build and publish the fact, both quarantines and the check results under ``root``.
 
+    With ``table``, the fact is also the catalog table of that name.
     Each table is fully replaced. Failed checks are logged and returned; they
     do not stop the publication (the quarantines already hold the bad rows).
     """
@@ -122,30 +128,26 @@ def run_full_build(
     # cannot be read stops the run before anything is written.
     build.stage_sales.agg(F.max("order_date"), F.max("invoice_date")).collect()
     build.size_lookups()
-    spine = [build.resolve_warehouse, build.costed]
-    for df in spine:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
     result = BuildResult(root, build.net_margin_fact.schema)
-    try:
+    if table is None:
         replace_table(build.net_margin_fact, result.table(FACT_TABLE), ("formula_version",))
-        replace_table(build.orphan_quarantine, result.table(ORPHAN_TABLE))
-        replace_table(build.margin_quarantine, result.table(MARGIN_TABLE))
-        if checks:
-            published = read_published_fact(build.spark, root, result.fact_schema)
-            replace_table(check_results(build, published).coalesce(1), result.table(CHECKS_TABLE))
-            failed = (
-                read_table(build.spark, result.table(CHECKS_TABLE))
-                .filter(F.col("violations") > 0)
-                .collect()
-            )
-            result.failures = [
-                (r["check_name"], r["relation"], r["detail"], int(r["violations"])) for r in failed
-            ]
-            for failure in result.failures:
-                log.warning("check failed: %s on %s (%s): %d violations", *failure)
-    finally:
-        for df in spine:
-            df.unpersist()
+    else:
+        build.net_margin_fact.write.partitionBy("formula_version").saveAsTable(
+            table, format="parquet", mode="overwrite", path=result.table(FACT_TABLE)
+        )
+    replace_table(build.orphan_quarantine, result.table(ORPHAN_TABLE))
+    replace_table(build.margin_quarantine, result.table(MARGIN_TABLE))
+    if checks:
+        published = read_published_fact(build.spark, root, result.fact_schema)
+        quarantine = read_table(build.spark, result.table(MARGIN_TABLE), build.margin_quarantine.schema)
+        # A few dozen rows, one for each check.
+        replace_table(check_results(build, published, quarantine).coalesce(1), result.table(CHECKS_TABLE))
+        failed = read_table(build.spark, result.table(CHECKS_TABLE)).filter(F.col("violations") > 0)
+        result.failures = [
+            (r["check_name"], r["relation"], r["detail"], int(r["violations"])) for r in failed.collect()
+        ]
+        for failure in result.failures:
+            log.warning("check failed: %s on %s (%s): %d violations", *failure)
     return result
 
 
@@ -237,25 +239,12 @@ def refresh_fact(
         return RefreshResult(previous, previous, None, build.net_margin_fact.schema)
     batch = _batch_name(previous)
     build.size_lookups()
-    spine = [build.resolve_warehouse, build.costed]
-    for df in spine:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stamp = F.lit(batch).alias(BATCH_COLUMN)
-        replace_partitions(
-            build.net_margin_fact.select("*", stamp),
-            f"{store}/{FACT_TABLE}",
-            (BATCH_COLUMN, "formula_version"),
-        )
-        replace_partitions(
-            build.orphan_quarantine.select("*", stamp), f"{store}/{ORPHAN_TABLE}", (BATCH_COLUMN,)
-        )
-        replace_partitions(
-            build.margin_quarantine.select("*", stamp), f"{store}/{MARGIN_TABLE}", (BATCH_COLUMN,)
-        )
-    finally:
-        for df in spine:
-            df.unpersist()
+    stamp = F.lit(batch).alias(BATCH_COLUMN)
+    replace_partitions(
+        build.net_margin_fact.select("*", stamp), f"{store}/{FACT_TABLE}", (BATCH_COLUMN, "formula_version")
+    )
+    replace_partitions(build.orphan_quarantine.select("*", stamp), f"{store}/{ORPHAN_TABLE}", (BATCH_COLUMN,))
+    replace_partitions(build.margin_quarantine.select("*", stamp), f"{store}/{MARGIN_TABLE}", (BATCH_COLUMN,))
     mark = spark.createDataFrame([(newest,)], "high_water_mark timestamp_ntz")
     # Marks are added, never replaced, so an interrupted write leaves the last one in place.
     mark.write.mode("append").parquet(f"{store}/{HIGH_WATER_MARK}")

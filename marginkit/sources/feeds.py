@@ -11,6 +11,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginkit.schemas import FEED_NAMES, raw_schema, sales_required_columns
@@ -151,3 +152,17 @@ def load_csv_feed(spark: SparkSession, path: str, feed: str = "raw_sales") -> Da
     )
     return df.select(*columns)
 
+
+def read_csv_feeds(spark: SparkSession, directory: str) -> RawFeeds:
+    """All eight feeds delivered as ``<feed>.csv`` under ``directory``, with their declared types.
+
+    Empty text counts as NULL. Text that does not fit its column's type fails the run.
+    """
+
+    def typed(feed: str) -> DataFrame:
+        text = load_csv_feed(spark, os.path.join(directory, f"{feed}.csv"), feed)
+        return text.select(
+            *[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in raw_schema(feed).fields]
+        )
+
+    return RawFeeds(spark, **{name: partial(typed, name) for name in FEED_NAMES})

@@ -32,6 +32,10 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
+def model_rows(rows: list[dict]) -> list[tuple]:
+    return [tuple(_norm(x) for x in r.values()) for r in rows]
+
+
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

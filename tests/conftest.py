@@ -7,10 +7,12 @@ import tempfile
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from marginkit.schemas import FEED_NAMES
+from tests import line_model
 
 
 def _data_root() -> Path:
@@ -59,8 +61,14 @@ def duck_over(directory: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
-    con = duck_over(sf_dir)
-    yield con
-    con.close()
+def feed_rows(directory: str) -> dict[str, list[dict]]:
+    return {feed: pq.read_table(f"{directory}/{feed}.parquet").to_pylist() for feed in FEED_NAMES}
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def modelled(request, data_root):
+    """A folder of feeds and every relation that they must give."""
+    folder = str(data_root / request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder, line_model.relations(feed_rows(folder))
