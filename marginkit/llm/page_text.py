@@ -1,29 +1,36 @@
 """Extract the main text of web pages with a tree-structured graphical model.
 
-The block elements of a page form a tree. Each node is either main text or not.
-What a node looks like (tag, words of its class and id, text length, share of
-links) gives its own potential, and a table of parent and child labels ties it to
-its parent. On a tree, sum-product messages passed up to the root and down again
-give each node's exact marginal. Blocks of nodes above one half are kept.
-
-All potentials are counted on labelled pages.
+The block elements of a page form a tree. Each node is main text, clutter, or only
+frames the page; the top of a piece of clutter has a label of its own, as it may stand
+anywhere. What a node looks like (tag, words of its class and id, text
+length, share of links) gives its own potential, and a table of parent and child
+labels ties it to its parent. On a tree, sum-product messages passed up to the root
+and down again give each node's exact marginal. Blocks of nodes that are main text
+with a chance of one half or more are kept.
+
+All potentials are learned from labelled pages.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from operator import mul, truediv
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.llm.labelled_pages import PAGES
+from marginkit.llm.labelled import logistic_fit
+from marginkit.llm.labelled_pages import labelled_pages
 from marginkit.llm.tables import on_batches
 
+#: Labels of a node: frame of the page, main text, the top of a piece of clutter, and what lies within it.
+LABELS = FRAME, MAIN, CLUTTER, WITHIN = range(4)
+
 #: Elements within a line; all others start a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -131,73 +138,83 @@ def parse(html: str) -> Page:
 
 
 def looks(node: Node) -> list[str]:
-    """Features of a node by itself."""
+    """Features of a node by itself. Names count by their first letters, so that forms of one word agree."""
     size = "none" if not node.chars else "short" if node.chars < 60 else "long"
-    return [f"<{node.tag}>", f"text {size}", f"links {node.linked * 2 > node.chars}", *node.names]
+    return [f"<{node.tag}>", f"text {size}", f"links {node.linked * 2 > node.chars}", *{name[:5] for name in node.names}]
 
 
 @dataclass(frozen=True)
 class PageModel:
-    """Log odds of main text for each feature, and the chance of main text by the parent's label."""
+    """Weights of each feature for each label, and how labels of parent and child go together."""
 
-    odds: dict[str, float]
-    follows: tuple[tuple[float, float], tuple[float, float]]
+    weights: dict[str, tuple[float, ...]]
+    ties: tuple[tuple[float, ...], ...]
+
+    def chances(self, node: Node) -> list[float]:
+        """Chance of each label from the node's own features."""
+        known = [self.weights[x] for x in ("", *looks(node)) if x in self.weights]
+        return _shares([1 / (1 + math.exp(-max(-12.0, min(12.0, sum(w[label] for w in known))))) for label in LABELS])
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Chance of each node to be main text, by messages up and down the tree."""
-        own = []
-        for node in nodes:
-            odds = sum(self.odds.get(x, 0.0) for x in looks(node))
-            chance = 1 / (1 + math.exp(-max(-20.0, min(20.0, odds))))
-            own.append((1 - chance, chance))
-        (a, b), (c, d) = self.follows
-        belief, up = list(own), [(1.0, 1.0)] * len(nodes)
+        belief = [self.chances(node) for node in nodes]
+        belief[0] = [float(label == FRAME) for label in LABELS]
+        up = [[1.0] * len(LABELS)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
-            no, yes = belief[i]
-            to = a * no + b * yes, c * no + d * yes
-            total = to[0] + to[1]
-            up[i] = to[0] / total, to[1] / total
-            above = belief[nodes[i].parent]
-            no, yes = above[0] * up[i][0], above[1] * up[i][1]
-            belief[nodes[i].parent] = no / (no + yes), yes / (no + yes)
-        belief[0] = (1.0, 0.0)
+            up[i] = _shares([sum(map(mul, tie, belief[i])) for tie in self.ties])
+            parent = nodes[i].parent
+            belief[parent] = _shares(list(map(mul, belief[parent], up[i])))
+        turned = list(zip(*self.ties, strict=True))
         for i in range(1, len(nodes)):
-            above = belief[nodes[i].parent]
-            no, yes = above[0] / up[i][0], above[1] / up[i][1]
-            down = no * a + yes * c, no * b + yes * d
-            no, yes = belief[i][0] * down[0], belief[i][1] * down[1]
-            belief[i] = no / (no + yes), yes / (no + yes)
-        return [yes for _, yes in belief]
+            above = list(map(truediv, belief[nodes[i].parent], up[i]))
+            down = [sum(map(mul, tie, above)) for tie in turned]
+            belief[i] = _shares(list(map(mul, belief[i], down)))
+        return [x[MAIN] for x in belief]
 
     def text(self, html: str | None) -> str:
         page = parse(html or "")
         main = self.marginals(page.nodes)
-        return "\n".join(block for node, block in page.blocks if main[node] >= 0.5)
+        return "\n\n".join(block for node, block in page.blocks if main[node] >= 0.5)
+
 
+def _shares(values: list[float]) -> list[float]:
+    total = sum(values)
+    return [max(x / total, 1e-12) for x in values]
 
-def train(pages: tuple[str, ...] = PAGES) -> PageModel:
-    """Count the potentials on pages whose main text is marked."""
-    seen, pairs, totals = (Counter(), Counter()), Counter(), [0, 0]
-    for html in pages:
+
+def train(pages: list[str] | None = None) -> PageModel:
+    """Learn from pages whose main text and clutter are marked.
+
+    A logistic regression for each label weighs the features. A tie is how much more
+    often two labels meet as parent and child than by chance.
+    """
+    described, labels, pairs = [], [], np.full((len(LABELS), len(LABELS)), 0.5)
+    for html in labelled_pages() if pages is None else pages:
         nodes = parse(html).nodes
-        labels = [0]
+        own = [FRAME]
         for node in nodes[1:]:
-            labels.append(int(node.marked) if node.marked else labels[node.parent])
-            pairs[labels[node.parent], labels[-1]] += 1
-            seen[labels[-1]].update(looks(node))
-            totals[labels[-1]] += 1
-    odds = {
-        x: math.log((seen[1][x] + 0.3) / (totals[1] + 1)) - math.log((seen[0][x] + 0.3) / (totals[0] + 1))
-        for x in seen[0] | seen[1]
-    }
-    rows = [[pairs[parent, child] + 0.5 for child in (0, 1)] for parent in (0, 1)]
-    return PageModel(odds, tuple(tuple(x / sum(row) for x in row) for row in rows))
+            above = own[node.parent]
+            own.append({"1": MAIN, "0": CLUTTER}.get(node.marked, WITHIN if above == CLUTTER else above))
+            pairs[own[node.parent], own[-1]] += 1
+        described += [looks(node) for node in nodes[1:]]
+        labels += own[1:]
+    names = sorted({x for features in described for x in features})
+    place = {name: i for i, name in enumerate(names)}
+    x, y = np.zeros((len(labels), len(names))), np.array(labels)
+    for row, features in zip(x, described, strict=True):
+        row[[place[f] for f in features]] = 1
+    fitted = np.array([logistic_fit(x, (y == label).astype(float), penalty=1e-5) for label in LABELS])
+    chance = pairs.sum(axis=1, keepdims=True) * pairs.sum(axis=0) / pairs.sum()
+    return PageModel(
+        {name: tuple(w) for name, w in zip([*names, ""], fitted.T.tolist(), strict=True)},
+        tuple(map(tuple, (pairs / chance).tolist())),
+    )
 
 
 def main_text(pages: DataFrame, model: PageModel | None = None) -> DataFrame:
     """(page_id, url, text, n_chars) of every page.
 
-    Blocks are trimmed, hold single spaces and are joined by line ends. Null and
+    Blocks are trimmed, hold single spaces and are joined by an empty line. Null and
     empty pages, and pages without main text, have an empty text.
     """
     learned = model or train()

@@ -117,4 +117,25 @@ def test_main_text_of_an_unseen_layout(spark):
       <b>Really</b>.<p>Second&nbsp;part.</p></div></div><div class="comment-list"><p>{story}</p></div><footer>c</footer></body></html>"""
     pages = spark.createDataFrame([(1, "u", html, 5), (2, "u", None, 5), (3, None, "", 5), (4, "u", "<", 5)], "page_id long, url string, html string, n_chars int")
     texts = [r.text for r in page_text.main_text(pages).orderBy("page_id").collect()]
-    assert texts == [f"Bridge & river\n{story} Really.\nSecond part.", "", "", ""]
+    assert texts == [f"Bridge & river\n\n{story} Really.\n\nSecond part.", "", "", ""]
+
+
+BODY = "The harbour council met on Tuesday and agreed to rebuild the old pier before next winter begins."
+NOISE = f"<p>{BODY.replace('harbour', 'other')}</p>"
+LAYOUTS = {
+    f"<h1>H</h1><p>{BODY}</p><p>Yes</p><div class=comments>{NOISE}</div>": ["H", BODY, "Yes"],
+    f"<table><tr><td class=sidebar><a href=/>x</a></td><td class=content><p>{BODY}</p><p>{BODY}</p></td></tr></table>": [BODY, BODY],
+    f"<header><a href=/>Site</a></header><nav><a href=/>n</a></nav><article><h1>H</h1><ul><li>one</li><li>two</li></ul><pre>x  y</pre>"
+    f"<p>{BODY}</p></article><aside>{NOISE}</aside><section id=comments><article class=comment>{NOISE}</article></section>": ["H", "one", "two", "x y", BODY],
+    f"<article><div class=ad>Buy</div><p>{BODY}</p><aside>more</aside><form><p>Sign up</p><input></form><div class=comments>{NOISE}</div></article>": [BODY],
+    f"<div id=wrap><div class=site-nav><ul><li>Home</li></ul></div><div class=blog-post><h2>T</h2><p>{BODY}</p><p>z</p></div>"
+    f"<ol class=commentlist><li>{NOISE}</li></ol><div class=advertisement>{NOISE}</div></div>": ["T", BODY, "z"],
+    "<nav><a href=/>x</a></nav><article><h1>A</h1><p>b</p></article><footer>f</footer>": ["A", "b"],
+    "<article><h1>Many</h1>" + f"<p>{BODY}</p>" * 3000 + "</article>": ["Many"] + [BODY] * 3000,
+}
+
+
+def test_main_text_of_common_layouts():
+    model = page_text.train()
+    for html, blocks in LAYOUTS.items():
+        assert model.text(f"<html><body>{html}</body></html>") == "\n\n".join(blocks)
