@@ -170,7 +170,9 @@ def near_duplicates(
 def representatives(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """One document of each group of near duplicates: the one with the least doc_id.
 
-    Rows that repeat a doc_id count as one document, of which one row stays.
+    Rows that repeat a doc_id count as one document, of which one row stays. Rows
+    without a doc_id all stay, as nothing says which of them to keep.
     """
     kept = near_duplicates(docs, shingle_words, radius).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return chosen.unionByName(docs.filter("doc_id is null"))

@@ -52,9 +52,10 @@ def test_near_duplicates_equal_brute_force(spark, bucket_rows):
 
 
 def test_one_row_of_each_group_stays(spark):
-    docs = table(spark, [(5, "a b c d e"), (5, "a b c d e"), (7, "a b c d e"), (9, " ".join(prose(4, 50)))], root="x")
+    same = "a b c d e"
+    docs = table(spark, [(5, same), (5, same), (7, same), (9, " ".join(prose(4, 50))), (None, same), (None, None)], root="x")
     kept = simhash.representatives(docs, 4, 4)
-    assert sorted(r.doc_id for r in kept.collect()) == [5, 9] and kept.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 5, 9] and kept.columns == docs.columns
     assert simhash.near_duplicates(docs.limit(0), 4, 4).count() == 0
 
 
