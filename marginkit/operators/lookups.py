@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 # Session setting bounding the rows of a lookup that may be broadcast.
 BROADCAST_ROWS_CONF = "marginkit.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# A row counts once more for each so many bytes of text, so wide rows reach the bound earlier.
+ROW_BYTES = 256
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:
@@ -28,15 +30,16 @@ def broadcast_row_limit(spark: SparkSession) -> int:
 
 
 def row_counts(lookups: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several lookups in one Spark job."""
+    """Row counts of several lookups in one Spark job; wide rows count more than once."""
     if not lookups:
         return {}
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("lookup"), "n"
-        )
-        for name, df in lookups.items()
-    ]
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        width = F.octet_length(F.concat_ws("", *[F.col(c).cast("string") for c in df.columns]))
+        rows = F.coalesce(F.sum(1 + F.floor(width / ROW_BYTES)), F.lit(0))
+        return df.agg(rows.alias("n")).select(F.lit(name).alias("lookup"), "n")
+
+    parts = [counted(name, df) for name, df in lookups.items()]
     rows = reduce(DataFrame.unionByName, parts).collect()
     return {r["lookup"]: int(r["n"]) for r in rows}
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marginkit.functions.columns import OPEN_RIM_MAX, lenient_integer, month_start, strict_date, z
 from marginkit.functions.text import name_normal_form
-from marginkit.operators.lookups import sized
+from marginkit.operators.lookups import broadcast_row_limit, row_counts, sized
 from marginkit.operators.rebates import eligibility_column, rebate_amount_column
 from marginkit.operators.routing import within_bounds
 from marginkit.policy import COMMERCIAL, DELIVERY, FINANCIAL, NO_MATCH, Policy
@@ -407,12 +407,17 @@ def late_landed_lines(raw: DataFrame, days: int = 30) -> DataFrame:
 def duplicate_sales_lines(raw: DataFrame) -> DataFrame:
     """Groups of landed rows equal in every column but the landing stamp.
 
-    Grouping treats NULL as equal to NULL. The distinct count of landing
-    stamps is planned as a two-level aggregation, so a huge group of copies
-    is reduced on the map side before it reaches one task.
+    Grouping treats NULL as equal to NULL. Rows are first counted by a hash of
+    their columns, which shuffles two numbers a row. Only rows whose hash repeats
+    are grouped exactly. The distinct count of landing stamps is planned as a
+    two-level aggregation, so a huge group of copies is reduced on the map side
+    before it reaches one task.
     """
     keys = sales_required_columns()
-    groups = raw.groupBy(*keys).agg(
+    marked = raw.withColumn("_mark", F.xxhash64(*keys))
+    repeated = marked.groupBy("_mark").agg(n_rows().alias("_rows")).filter("_rows > 1").select("_mark")
+    repeated = sized(repeated, row_counts({"marks": repeated})["marks"], broadcast_row_limit(raw.sparkSession))
+    groups = marked.join(repeated, "_mark", "left_semi").groupBy(*keys).agg(
         n_rows().alias("copies"), F.count_distinct(F.col(LOADED_AT)).alias("loads")
     )
     return groups.filter(F.col("copies") > 1).select(

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from marginkit.schemas import FEED_NAMES, raw_schema, sales_required_columns
 
+# Session setting that names how many partitions the landed sales are dealt to.
+SALES_PARTITIONS_CONF = "marginkit.sales.partitions"
+
 
 class RawFeeds:
     """The eight landed feeds of one build, each opened when it is first used.
@@ -56,30 +59,18 @@ def read_feed(spark: SparkSession, directory: str, feed: str) -> DataFrame:
     return spark.read.schema(raw_schema(feed)).parquet(feed_path(directory, feed))
 
 
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread a feed that arrives in fewer splits than the cluster has cores.
-
-    A large feed landed as one file with one row group scans in a single
-    task, and every narrow step after it (casts, lookups, measures) would run
-    in that task too. Such a feed is redistributed round-robin once; a feed
-    that already arrives in enough splits (the normal case at scale) is left
-    alone, so it never pays for an extra shuffle.
-    """
-    spark = df.sparkSession
-    target = parallelism or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_feeds(spark: SparkSession, directory: str, spread_sales: bool = True) -> RawFeeds:
+def read_feeds(spark: SparkSession, directory: str, sales_partitions: int | None = None) -> RawFeeds:
     """All eight feeds landed as ``<feed>.parquet`` under ``directory``.
 
-    The sales feed is spread over the cluster when it lands in too few splits.
+    A sales feed landed as one file with one row group is scanned in a single task,
+    and every narrow step after it would run there too. For such a feed name the
+    number of partitions to deal it to, here or in ``marginkit.sales.partitions``.
+    Otherwise it is read as it landed, without a shuffle.
     """
     feeds = {name: partial(read_feed, spark, directory, name) for name in FEED_NAMES}
-    if spread_sales:
-        feeds["raw_sales"] = lambda: spread(read_feed(spark, directory, "raw_sales"))
+    partitions = sales_partitions or int(spark.conf.get(SALES_PARTITIONS_CONF, None) or 0)
+    if partitions:
+        feeds["raw_sales"] = lambda: read_feed(spark, directory, "raw_sales").repartition(partitions)
     return RawFeeds(spark, **feeds)
 
 
