@@ -2,7 +2,8 @@
 
 Host names run words together ("freebets"). A Viterbi search over word counts cuts
 each name into its most likely words. Multinomial naive Bayes, trained on example
-names, then weighs the words of host and path.
+names, then weighs the words of host and path. Other forms of an example word
+("gamblers") weigh as much as the word itself.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.llm.tables import on_batches
+from marginkit.llm.site_names import ALLOWED_NAMES, BLOCKED_NAMES
+from marginkit.llm.tables import checkpointed, on_batches
 
 #: (host and path prefix, verdict). A rule also covers the subdomains of its host.
 RULES = (
@@ -27,26 +29,16 @@ RULES = (
     ("com/de/", "block"),
 )
 
-#: Example site names that the classifier learns from, one to a comma.
-BLOCKED_NAMES = (
-    "online casino, casino bonus, casino win, free spins, free bets, sports betting, bet tips, poker slots, "
-    "jackpot win, lottery winner, cheap pills, pharmacy deals, viagra store, diet pills, adult videos, porn tube, "
-    "sex chat, escort girls, hot dating, ads track, ad tracker, click track, popup ads, banner ads, ads server, "
-    "spam farm, link farm, spam links, seo links, buy followers, fake reviews, cash loans, payday loans, "
-    "easy money, crypto giveaway, prize winner, malware download, phishing login, warez crack, torrent keygen"
-)
-ALLOWED_NAMES = (
-    "daily news, city news, world report, weather today, public library, open science, research journal, "
-    "university press, history museum, art gallery, school board, health service, family recipes, garden blog, "
-    "travel guide, book review, music review, film archive, code manual, data docs, software wiki, football club, "
-    "local council, train times, home repair, bird watch, chess club, photo blog, language course, math forum"
-)
 #: Share of unwanted sites expected before a name is read.
 BLOCK_PRIOR = 0.3
-#: Words of the segmentation model, and what each example word counts there.
-MAX_WORDS, EXAMPLE_COUNT = 50_000, 100
+#: What each example word counts at least when names are cut.
+EXAMPLE_COUNT = 100
 #: Longest piece that can be one word.
 MAX_PIECE = 24
+#: What is no text of a page: scripts, styles, comments, tags and character names.
+MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
+
+_ENDING = re.compile(r"(?<=\w{4})(?:ings?|ers?|ed|es|e|y|ies)$|(?<=\w{3})s$")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -73,16 +65,22 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return F.coalesce(*fits)
 
 
+def stem(word: str) -> str:
+    """A word without its ending, which all its forms share."""
+    return _ENDING.sub("", word)
+
+
 @dataclass
 class NameModel:
-    """Word counts for cutting names, and log odds of blocked over allowed words."""
+    """Word counts for cutting names, their total, and log odds of blocked over allowed stems.
+
+    ``counts`` needs only the words that occur within a name.
+    """
 
     counts: dict[str, int]
+    total: int
     odds: dict[str, float]
 
-    def __post_init__(self) -> None:
-        self.total = sum(self.counts.values()) + 1
-
     def cut(self, name: str) -> list[str]:
         """Most likely words of a name; an unknown piece costs more with each letter."""
         best: list[tuple[float, int]] = [(0.0, 0)]
@@ -105,27 +103,53 @@ class NameModel:
         """Probability that a site is unwanted; names without known words keep the prior."""
         names = re.findall(r"[^\W\d_]+", f"{host} {path}".lower())
         odds = math.log(BLOCK_PRIOR / (1 - BLOCK_PRIOR))
-        odds += sum(self.odds.get(word, 0.0) for name in names for word in self.cut(name))
+        odds += sum(self.odds.get(stem(word), 0.0) for name in names for word in self.cut(name))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
-def train(texts: DataFrame) -> NameModel:
-    """Learn word counts from the column ``text`` and word odds from the example names."""
-    classes = [Counter(re.findall(r"\w+", names)) for names in (BLOCKED_NAMES, ALLOWED_NAMES)]
+def known_pieces(words: DataFrame, names: DataFrame, telling: set[str]) -> dict[str, int]:
+    """Counts of the ``words`` that occur within a name which holds a telling stem.
+
+    No other name can change a verdict, however it is cut.
+    """
+    ends = lambda i: F.sequence(F.lit(2), F.least(F.lit(MAX_PIECE), F.length("name") - i + 1))
+    pieces = F.transform(
+        F.sequence(F.lit(1), F.length("name") - 1), lambda i: F.transform(ends(i), lambda n: F.substring(F.col("name"), i, n))
+    )
+    found = (
+        names.distinct()
+        .filter((F.length("name") > 1) & F.col("name").rlike("|".join(sorted(telling))))
+        .select(F.explode(F.flatten(pieces)).alias("word"))
+        .distinct()
+    )
+    return {r.word: r.n for r in words.join(found, "word").collect()}
+
+
+def train(texts: DataFrame, names: DataFrame) -> NameModel:
+    """Learn word odds from the example names, and count the words of the column ``text``.
+
+    ``names`` holds the runs of letters, as ``name``, that will be cut.
+    """
+    examples = [re.findall(r"\w+", listed) for listed in (BLOCKED_NAMES, ALLOWED_NAMES)]
+    classes = [Counter(map(stem, words)) for words in examples]
     every = set(classes[0]) | set(classes[1])
     share = [{w: math.log((c[w] + 0.5) / (sum(c.values()) + 0.5 * len(every))) for w in every} for c in classes]
-    counts = (
-        texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    words = checkpointed(
+        texts.select(F.explode(_letter_runs(F.col("text"))).alias("word"))
         .filter(F.length("word").between(2, MAX_PIECE))
         .groupBy("word")
         .agg(F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(MAX_WORDS)
-        .collect()
     )
-    known = {r.word: r.n for r in counts}
-    floor = max(EXAMPLE_COUNT, sum(known.values()) // 10_000)
-    return NameModel(known | {w: known.get(w, 0) + floor for w in every}, {w: share[0][w] - share[1][w] for w in every})
+    total = words.agg(F.sum("n")).first()[0] or 0
+    known = known_pieces(words, names, every)
+    floor = max(EXAMPLE_COUNT, total // 10_000)
+    listed = every.union(*examples)
+    counts = known | {w: known.get(w, 0) + floor for w in listed}
+    return NameModel(counts, total + floor * len(listed) + 1, {w: share[0][w] - share[1][w] for w in every})
+
+
+def _letter_runs(text: Column) -> Column:
+    return F.split(F.lower(text), r"[^\p{L}]+")
 
 
 def judged(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
@@ -134,11 +158,12 @@ def judged(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> Data
     A rule's verdict stands. Else a site is blocked if its words make that more
     likely than not; ``blocked`` holds this probability for every url. Null urls
     and urls without ``://`` have an empty host and path and are allowed. Word
-    counts come from the titles of all pages.
+    counts come from the text of all pages.
     """
-    model = train(pages.select(F.regexp_extract("html", r"<title[^>]*>([^<]*)", 1).alias("text")))
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    names = parts.select(F.explode(_letter_runs(F.concat_ws(" ", "host", "path"))).alias("name"))
+    model = train(pages.select(F.regexp_replace("html", MARKUP, " ").alias("text")), names)
 
     def chances(names: pd.Series) -> pd.Series:
         return names.map({n: model.blocked(*n.split("/", 1)) for n in names.unique()})

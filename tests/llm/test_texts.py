@@ -110,6 +110,16 @@ def test_url_rules_and_names(spark):
     assert (rows[0].host, rows[0].path) == ("a.example.org", "/es/1") and rows[6].host == rows[7].path == ""
 
 
+def verdicts(spark, hosts, html=None):
+    pages = spark.createDataFrame([(i, f"http://{h}.example.net/", html) for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    return {r.host.split(".")[0]: r.verdict for r in url_filter.judged(pages).collect()}
+
+
+def test_words_of_the_page_text_stay_whole_in_names(spark):
+    text = "<title>he</title><script>ads</script><p>" + "he thre " * 50 + "heads threads heads threads</p>"
+    assert set(verdicts(spark, ["heads", "threads"], text).values()) == {"allow"}
+
+
 def test_main_text_of_an_unseen_layout(spark):
     story = "The town opened its new bridge today after two years of work on both sides of the river."
     html = f"""<html><head><title>T</title><script>var a = "</p>";</script></head><body><div class="navbar"><a href=/>Home</a></div>
