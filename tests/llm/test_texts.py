@@ -120,6 +120,14 @@ def test_words_of_the_page_text_stay_whole_in_names(spark):
     assert set(verdicts(spark, ["heads", "threads"], text).values()) == {"allow"}
 
 
+def test_names_outside_the_examples_are_judged_by_kind(spark):
+    unwanted = ["gamblers", "jackpots-palace", "steroid-corner", "roulettes-and-wagers", "escorts-abc"]
+    wanted = ["gardeners-corner", "museums-abc", "librarys-and-castles"]
+    names = f"{url_filter.BLOCKED_NAMES} {url_filter.ALLOWED_NAMES}".replace(",", " ").split()
+    assert not {"gamblers", "jackpots", "steroid", "roulettes", "wagers", "escorts", "gardeners", "museums", "castles"} & set(names)
+    assert verdicts(spark, unwanted + wanted) == dict.fromkeys(unwanted, "block") | dict.fromkeys(wanted, "allow")
+
+
 def test_main_text_of_an_unseen_layout(spark):
     story = "The town opened its new bridge today after two years of work on both sides of the river."
     html = f"""<html><head><title>T</title><script>var a = "</p>";</script></head><body><div class="navbar"><a href=/>Home</a></div>
