@@ -3,11 +3,13 @@
 A seed is a fixed mask over consecutive words: the words at its kept positions are
 hashed, the others are ignored. So a passage in which single words were replaced
 still shares seeds with the benchmark item. Every position of every document is
-hashed under each mask and joined with the seeds of the benchmark.
+hashed under each mask and joined with the seeds of the benchmark. An item shorter
+than the masks has one seed, the hash of all its words.
 
 A shared seed lines a document up with an item. The words are then compared all
 along that line: an equal word counts 1, a different one -1, and the best stretch
-must reach ``min_score``. Chance hits on common phrases end there.
+must reach ``min_score``, or the item's length if that is less. Chance hits on
+common phrases end there.
 
 All of it is DataFrame work. Documents are shuffled only if very many of them hit.
 """
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 
 from marginkit.llm.tables import checkpointed, small
 
-#: 1: the word is hashed, 0: it is ignored.
-MASKS = ("111010010111", "110110011011")
+#: 1: the word is hashed, 0: it is ignored. A stretch that scores 10 with at most one
+#: word in five replaced always has four equal words in a row, so the first mask finds
+#: it. The second one finds those with more words replaced that have no such run.
+MASKS = ("1111", "11011")
 #: Equal words less different ones that the best stretch of a line must reach.
 MIN_SCORE = 10
 #: Tables of up to so many rows of a few dozen bytes are broadcast.
@@ -34,18 +38,19 @@ def _word_hashes(text: Column) -> Column:
 
 
 def _seeds(table: DataFrame, key: str, masks: tuple[str, ...], at: str) -> DataFrame:
-    """(key, at, seed) for each word position of the column ``words`` and each mask."""
-    span = len(masks[0])
-    starts = F.sequence(F.lit(0), F.size("words") - span)
+    """(key, at, seed) for each word position of the column ``words`` and each mask.
 
-    def under(m: int, mask: str) -> Column:
+    At the end of a text, where a mask reaches beyond it, only the words there are hashed.
+    """
+    starts = F.sequence(F.lit(0), F.size("words") - 1)
+
+    def under(mask: str) -> Column:
         kept = [k for k, bit in enumerate(mask) if bit == "1"]
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(m), *[F.get("words", i + k) for k in kept]))
+        return F.transform(starts, lambda i: F.xxhash64(F.lit(mask), *[F.get("words", i + k) for k in kept]))
 
-    hashed = [under(m, mask) for m, mask in enumerate(masks)]
     return (
-        table.filter(F.size("words") >= span)
-        .select(key, (F.size("words") - (span - 1)).alias("places"), F.posexplode(F.concat(*hashed)).alias("place", "seed"))
+        table.filter(F.size("words") > 0)
+        .select(key, F.size("words").alias("places"), F.posexplode(F.concat(*map(under, masks))).alias("place", "seed"))
         .select(key, (F.col("place") % F.col("places")).alias(at), "seed")
     )
 
@@ -56,15 +61,19 @@ def find_passages(
     """(doc_id, item_id, score) for each benchmark item found in each document.
 
     ``score`` is that of the best stretch. Documents without a passage have no
-    row. Null and empty texts hold none. An item shorter than a mask has no seeds
-    and is never found. Repeated rows and passages give one row. An empty table on
-    either side gives an empty result.
+    row. Null and empty texts hold none and are never found. Of an item with fewer
+    than ``min_score`` words all must be there in a row. Repeated rows and passages
+    give one row. An empty table on either side gives an empty result.
     """
-    if len({len(mask) for mask in masks}) != 1:
-        raise ValueError("masks must have one length")
     items = checkpointed(benchmark.select("item_id", _word_hashes(F.col("text")).alias("words")))
-    item_seeds = checkpointed(_seeds(items, "item_id", masks, "item_at").distinct())
-    doc_seeds = _seeds(docs.select("doc_id", _word_hashes(F.col("text")).alias("words")), "doc_id", masks, "doc_at")
+    span, length = max(map(len, masks)), F.size("words")
+    short = [r.n for r in items.select(length.alias("n")).filter(F.col("n").between(1, span - 1)).distinct().collect()]
+    seeds = _seeds(items.filter(length >= span), "item_id", masks, "item_at")
+    for n in short:
+        seeds = seeds.unionByName(_seeds(items.filter(length == n), "item_id", ("1" * n,), "item_at").filter("item_at = 0"))
+    item_seeds = checkpointed(seeds.distinct())
+    every = tuple(dict.fromkeys([*masks, *["1" * n for n in short]]))
+    doc_seeds = _seeds(docs.select("doc_id", _word_hashes(F.col("text")).alias("words")), "doc_id", every, "doc_at")
     lines = checkpointed(
         doc_seeds.join(small(item_seeds, BROADCAST_ROWS), "seed")
         .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
@@ -76,8 +85,8 @@ def find_passages(
     return (
         hit_docs.join(small(lines, BROADCAST_ROWS), "doc_id")
         .join(small(item_words, BROADCAST_ROWS // 10), "item_id")
-        .select("doc_id", "item_id", _best_stretch().alias("score"))
-        .filter(F.col("score") >= min_score)
+        .select("doc_id", "item_id", F.size("item_words").alias("length"), _best_stretch().alias("score"))
+        .filter(F.col("score") >= F.least(F.lit(min_score), "length"))
         .groupBy("doc_id", "item_id")
         .agg(F.max("score").alias("score"))
     )

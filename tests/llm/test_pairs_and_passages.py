@@ -113,6 +113,33 @@ def test_passages_are_found_with_replaced_words_and_not_by_chance(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def best_stretch(a: list[str], b: list[str]) -> int:
+    best = 0
+    for shift in range(-len(b) + 1, len(a)):
+        run = 0
+        for k, word in enumerate(b):
+            if 0 <= k + shift < len(a):
+                run = max(0, run + (1 if a[k + shift] == word else -1))
+                best = max(best, run)
+    return best
+
+
+def test_passages_equal_brute_force_with_a_fifth_of_the_words_replaced(spark):
+    pick = random.Random(9)
+    items = {n: prose(100 + n, n) for n in [1, 2, 3, 4, 5, 7, 9, 10, 11, 12, 15, 20, 37, 59]}
+    texts = {}
+    for n, item in items.items():
+        for copy in range(12):
+            swapped = [w if copy == 0 or pick.random() > 0.2 else "other" for w in item]
+            texts[100 * n + copy] = [f"x{w}" for w in prose(copy, 9)] + swapped + ["end"] * (copy % 3)
+    wanted = {
+        (d, n): score for d, words in texts.items() for n, item in items.items() if (score := best_stretch(words, item)) >= min(10, n)
+    }
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontamination.find_passages(table(spark, [(d, " ".join(words)) for d, words in texts.items()]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == wanted
+
+
 @pytest.mark.parametrize("block_rows", [4000, 3])
 def test_each_text_meets_the_next_document(spark, monkeypatch, block_rows):
     monkeypatch.setattr(spot_signatures, "BLOCK_ROWS", block_rows)
