@@ -4,7 +4,8 @@ Writers hide toxic words behind digits and signs ("1d10t"), repeated letters and
 separators ("i.d.i.o.t"). Each such token is read as a noisy form of a plain word:
 every character opens a few letters it may stand for, and a Viterbi search through
 this lattice takes the most likely word under a character model. The model holds
-trigram counts of all words of the corpus.
+trigram counts of all words of the corpus. In a run of single letters ("y o u  i d i o t")
+the search may also end a word and start the next one.
 
 The restored words are scored by how much more often they occur in texts labelled
 toxic, and a logistic regression on the strongest ones gives the probability.
@@ -32,7 +33,8 @@ THRESHOLD = 0.3
 #: Sizes of the two models, which are sent to every task.
 MAX_TRIGRAMS = 100_000
 MAX_WORDS = 50_000
-#: Longest token that is decoded; longer runs are keys or junk, not words.
+#: Longest token that is read as one word. Longer ones are decoded in pieces of this
+#: length, of which each shares half with the next.
 MAX_TOKEN = 40
 #: A text's strongest words that the regression looks at.
 TOP_WORDS = 3
@@ -49,11 +51,15 @@ DOUBLE = math.log(0.001)
 
 _EDGES = re.compile(r"^[^\w@$!|+€£]+|[\W_]+$")
 _TRIPLE = re.compile(r"(.)\1\1")
+_LONG_REPEAT = re.compile(r"(.)\1{3,}", re.DOTALL)
 _SPACED = re.compile(r"(?<![^\s])(?:[^\W_][\s._*-]){3,}[^\W_](?![^\W_])")
 
 
-def options(token: str) -> list[list[tuple[str, float]]]:
-    """The lattice: for each run of one character, the letters it may be and their log probability."""
+def options(token: str, several: bool = False) -> list[list[tuple[str, float]]]:
+    """The lattice: for each run of one character, the letters it may be and their log probability.
+
+    Where a token may hold ``several`` words, two equal letters may belong to two of them, so both stay.
+    """
     steps = []
     for run in re.finditer(r"(.)\1*", token, re.DOTALL):
         char, count = run[1], len(run[0])
@@ -63,15 +69,20 @@ def options(token: str) -> list[list[tuple[str, float]]]:
             steps.append([("", SEPARATOR)])
             continue
         lengths = {1: cost} if count == 1 else {2: cost, 1: cost + (DOUBLE if count == 2 else REPEAT)}
+        if several and count == 2:
+            del lengths[1]
         steps.append([(letter * n, c) for letter in letters for n, c in lengths.items()])
     return steps
 
 
-def decode(token: str, model: dict[str, float]) -> str:
-    """Most likely plain word for a token: Viterbi over states of the last two letters."""
+def decode(token: str, model: dict[str, float], several: bool = False) -> str:
+    """Most likely plain word for a token: Viterbi over states of the last two letters.
+
+    With ``several``, the token may hold more than one word; they are parted by spaces.
+    """
     least = model[""]
     best = {"^^": (0.0, "")}
-    for step in [*options(token), [("$", 0.0)]]:
+    for step in [*options(token, several), [("$", 0.0)]]:
         following: dict[str, tuple[float, str]] = {}
         for state, (score, word) in best.items():
             for letters, cost in step:
@@ -81,32 +92,73 @@ def decode(token: str, model: dict[str, float]) -> str:
                     last = last[1] + letter
                 if last not in following or total > following[last][0]:
                     following[last] = (total, word + letters)
+        if several:
+            ended = [(score + model.get(state + "$", least), word + " ") for state, (score, word) in following.items() if state[1] not in "^$"]
+            if ended:
+                following["^^"] = max([*ended, following.get("^^", ended[0])])
         best = following
     return max(best.values())[1].removesuffix("$")
 
 
 @dataclass
 class Restorer:
-    """Restores the words of texts; tokens decoded before are remembered up to a bound."""
+    """Restores the words of texts; tokens decoded before are remembered up to a bound.
+
+    ``lexicon`` may hold log probabilities of whole words, which help to part words
+    that were written together.
+    """
 
     model: dict[str, float]
     known: dict[str, str] = field(default_factory=dict)
+    lexicon: dict[str, float] = field(default_factory=dict)
 
     def word(self, token: str) -> str:
+        """The plain word of a token; those of a long token are parted by spaces."""
         plain = _EDGES.sub("", token)
-        if (plain.isalpha() and not _TRIPLE.search(plain)) or len(plain) > MAX_TOKEN or not any(map(str.isalpha, plain)):
+        if (plain.isalpha() and not _TRIPLE.search(plain)) or not any(map(str.isalpha, plain)):
             return plain
+        plain = _LONG_REPEAT.sub(r"\1\1\1", plain)
         if plain not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
-            self.known[plain] = decode(plain, self.model)
+            self.known[plain] = decode(plain, self.model) if len(plain) <= MAX_TOKEN else " ".join(self.parted(plain))
         return self.known[plain]
 
+    def parted(self, run: str) -> set[str]:
+        """The words of a run that holds several.
+
+        A word cut by the edge of a piece is whole in the next piece, so it is left out.
+        """
+        half, found = MAX_TOKEN // 2, set()
+        for i in range(0, max(len(run) - half, 1), half):
+            words = self.cut(decode(run[i : i + MAX_TOKEN], self.model, several=True).replace(" ", ""))
+            found.update(words[i > 0 : len(words) - (i + MAX_TOKEN < len(run))])
+        return found
+
+    def cut(self, letters: str) -> list[str]:
+        """Most likely words of letters written together."""
+        least = self.model[""]
+        best: list[tuple[float, int]] = [(0.0, 0)] + [(-math.inf, 0)] * len(letters)
+        for start in range(len(letters)):
+            score, state = best[start][0], "^^"
+            for end in range(start + 1, len(letters) + 1):
+                score += self.model.get(state + letters[end - 1], least)
+                state = state[1] + letters[end - 1]
+                whole = best[start][0] + self.lexicon.get(letters[start:end], -math.inf)
+                best[end] = max(best[end], (max(whole, score + self.model.get(state + "$", least)), start))
+        words, end = [], len(letters)
+        while end:
+            start = best[end][1]
+            words.append(letters[start:end])
+            end = start
+        return words[::-1]
+
     def words(self, text: str) -> set[str]:
         text = text.lower()
-        found = {self.word(token) for token in set(text.split())}
+        found = {word for token in set(text.split()) for word in self.word(token).split(" ")}
         for run in _SPACED.finditer(text):
-            letters = re.sub(r"[\s._*-]", "", run[0])
+            letters = _LONG_REPEAT.sub(r"\1\1\1", re.sub(r"[\s._*-]", "", run[0]))
+            found |= self.parted(letters)
             if len(letters) <= MAX_TOKEN:
                 found.add(decode(letters, self.model))
         found.discard("")
@@ -168,6 +220,10 @@ class ToxicityModel:
         top = sorted((x for x in lifts if x > 0), reverse=True)[:TOP_WORDS]
         return [*top, *[0.0] * (TOP_WORDS - len(top)), top[0] ** 2 / 5 if top else 0.0]
 
+    def restorer(self) -> Restorer:
+        total = sum(map(sum, self.words.values()))
+        return Restorer(self.letters, lexicon={w: math.log(sum(n) / total) for w, n in self.words.items()})
+
     def scores(self, evidence: list[list[float]]) -> np.ndarray:
         x = np.asarray(evidence, float).reshape(-1, TOP_WORDS + 1)
         return 1 / (1 + np.exp(-(x @ self.weights[:-1] + self.weights[-1])))
@@ -223,7 +279,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def one_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         found = shared.value
-        restorer = Restorer(found.letters)
+        restorer = found.restorer()
         for texts in batches:
             yield pd.Series(found.scores([found.evidence(restorer.words(text or "")) for text in texts]))
 

@@ -93,6 +93,16 @@ def test_disguised_words_are_restored(spark):
         assert plain in restorer.words(f"you {disguised} there")
 
 
+def test_words_in_long_disguises_are_restored(spark):
+    words = ["you", "are", "an", "idiot", "and", "the", "class", "knows"]
+    restorer = toxicity.Restorer(toxicity.character_model(table(spark, [" ".join(words * 20)])))
+    assert {"you", "are", "an", "idiot"} <= restorer.words("y o u a r e a n i d i o t")
+    assert {"idiot", "knows"} <= restorer.words(" ".join("theclassknows" * 8 + "youareanidiot" + "theclassknows" * 8))
+    assert "idiot" in restorer.words("well idi" + "o" * 60 + "t there")
+    assert "idiot" in restorer.words("the-class-knows-you-are-an-1d10t-and-the-class-knows")
+    assert "ass" not in restorer.words("t h e c l a s s")
+
+
 def test_url_rules_and_names(spark):
     urls = {
         "https://a.EXAMPLE.org/es/1": ("example.org/es/", "block"),
