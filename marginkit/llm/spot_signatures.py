@@ -6,6 +6,8 @@ The set of a text's chains is its fingerprint. It changes only where the text
 changes, so the overlap of two sets tells how much two texts share.
 
 The start of a text is an anchor too, so every text has at least one signature.
+In a text with hardly any of the common words, such as a table or another language,
+every word is an anchor, so that its whole content counts.
 All of it is built-in functions on the text column.
 """
 
@@ -26,6 +28,9 @@ ANCHORS = (
     "al como con del el es las lo los más no para por se su una y"
 ).split()
 
+#: With fewer anchors than one in so many words, every word is an anchor.
+SPARSE = 20
+
 #: Rows of one block when neighbours in doc_id order are paired.
 BLOCK_ROWS = 4000
 #: Quantiles of doc_id that the blocks are cut at.
@@ -36,14 +41,20 @@ BROADCAST_BLOCKS = 2_000_000
 _MARK = "\u0001"
 
 
-def _chained(text: Column) -> Column:
-    """Content words, each with the anchors just before it and a mark after every anchor."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    marked = F.transform(
-        F.filter(words, lambda w: w != ""), lambda w: F.when(w.isin(*ANCHORS), F.concat(w, F.lit(_MARK))).otherwise(w)
-    )
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _chained(words: str) -> Column:
+    """Content words, each with the anchors just before it and a mark after every anchor.
+
+    Where anchors are sparse, each word has a mark before it.
+    """
+    marked = F.transform(words, lambda w: F.when(w.isin(*ANCHORS), F.concat(w, F.lit(_MARK))).otherwise(w))
     joined = F.replace(F.array_join(marked, " "), F.lit(f"{_MARK} "), F.lit(_MARK))
-    return F.split(F.concat(F.lit(_MARK), joined), " ")
+    anchors = F.size(F.filter(words, lambda w: w.isin(*ANCHORS)))
+    every = F.array_join(words, f" {_MARK}")
+    return F.split(F.concat(F.lit(_MARK), F.when(anchors * SPARSE < F.size(words), every).otherwise(joined)), " ")
 
 
 def _signatures(chained: str) -> Column:
@@ -64,9 +75,10 @@ def _signatures(chained: str) -> Column:
 
 def with_signatures(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
     """``df`` with one signature set for each named text."""
-    chained = df.withColumns({f"{name}_chain": _chained(text) for name, text in texts.items()})
+    split = df.withColumns({f"{name}_words": _words(text) for name, text in texts.items()})
+    chained = split.withColumns({f"{name}_chain": _chained(f"{name}_words") for name in texts})
     return chained.withColumns({name: _signatures(f"{name}_chain") for name in texts}).drop(
-        *[f"{name}_chain" for name in texts]
+        *[f"{name}_{step}" for name in texts for step in ("words", "chain")]
     )
 
 

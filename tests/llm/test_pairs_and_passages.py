@@ -159,3 +159,11 @@ def test_fingerprints_of_equal_texts_are_equal_and_near_ones_alike(spark):
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
     assert rows[0].near_next == 1.0 and 0.4 < rows[1].near_next < 0.9 and rows[2].near_next == 0.0
     assert rows[3].near_edited <= 1.0 and rows[3].fingerprint
+
+
+def test_the_whole_text_counts_without_common_words(spark):
+    start, word = "привет мир", "слово{}".format
+    texts = [f"{start} {' '.join(word(k % 90 + shift) for k in range(100))}" for shift in (0, 3, 500)]
+    rows = spot_signatures.edit_report(table(spark, enumerate([*texts, "a1 b2 c3 d4", "a1 b2 c3 d5"]))).orderBy("doc_id").collect()
+    assert len({r.fingerprint for r in rows}) == 5
+    assert rows[0].near_next > 0.8 and rows[1].near_next < 0.1 and rows[3].near_next == 2 / 6
