@@ -2,7 +2,7 @@
 
 A regular expression proposes spans of each kind. A validator (Luhn for cards,
 mod-97 for bank accounts, value ranges) confirms or drops them, and words just
-before a span raise its score. Spans that score ``KEEP_SCORE`` or more count.
+before or after a span raise its score. Spans that score ``KEEP_SCORE`` or more count.
 
 Everything is a Spark SQL expression on the text, so the work stays in the scan's
 stage and nothing is shuffled. The patterns are written without backtracking
@@ -22,9 +22,9 @@ from marginkit.llm.tables import with_row
 
 #: A span counts from this score on.
 KEEP_SCORE = 0.5
-#: Added to the score when a context word stands shortly before the span.
+#: Added to the score when a context word stands shortly before or after the span.
 CONTEXT_SCORE = 0.4
-#: Code points before a span that are searched for context words.
+#: Code points on each side of a span that are searched for context words.
 CONTEXT_CHARS = 40
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
@@ -109,7 +109,8 @@ def spans_of(text: Column, kind: Kind) -> Column:
         if kind.context:
             at = start(acc, pair)
             before = F.substring(text, F.greatest(at - CONTEXT_CHARS, F.lit(0)) + 1, F.least(at, F.lit(CONTEXT_CHARS)))
-            near = F.lower(before).rlike(r"\b(?:" + "|".join(kind.context) + r")\b")
+            after = F.substring(text, at + F.length(pair["match"]) + 1, F.lit(CONTEXT_CHARS))
+            near = F.lower(F.concat(before, F.lit("\n"), after)).rlike(r"\b(?:" + "|".join(kind.context) + r")\b")
             base = base + F.when(near, CONTEXT_SCORE).otherwise(0.0)
         return F.when(kind.valid(pair["match"]), base).otherwise(0.0) if kind.valid else base
 

@@ -20,6 +20,10 @@ TEXTS = {
     "IBAN GB82 WEST 1234 5698 7654 32, GB82 WEST 1234 5698 7654 33": "iban:5:32",
     "number 123-45-6789": "",
     "ssn 123-45-6789": "ssn:4:15",
+    "123-45-6789 (SSN)": "ssn:0:11",
+    "é 123-45-6789 is my social security number": "ssn:2:13",
+    "0123456789abcdef0123456789abcdef is the api key": "secret:0:32",
+    "123-45-6789" + " and" * 10 + " ssn": "",
     "😀 x@y.zz": "email:2:8",
     "7 4111111111111111": "",
     "1 " * 30_000: "",
