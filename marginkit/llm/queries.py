@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +17,12 @@ from marginkit.llm import (
     simhash,
     spot_signatures,
     text_quality,
+    token_files,
     toxicity,
     url_filter,
 )
 from marginkit.llm.tables import read
+from marginkit.sources.storage import shared_path
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +75,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document before and after passages of earlier documents go, with a digest of the rest."""
     kept = repeated_passages.without_repeats(read(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in freshly written token files, with their number and checksum.
+
+    Without ``tokenizer_file``, the word-end tokenizer in the folder TOKENIZER_DIR is used.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = shared_path(spark, "token_files", uuid.uuid4().hex)
+    docs = read(spark, folder, "documents")
+    token_files.write(token_files.encoded(docs, tokenizer_file, end_id=1, spaces_part=True), path)
+    size = (F.octet_length("ids") / 4).cast("long")
+    return token_files.read_documents(spark, path).select(
+        "doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
