@@ -15,9 +15,11 @@ import numpy as np
 LEAST_USES = 4
 # Rounds stop when one shortens the sequence by less than this share.
 LEAST_GAIN = 0.02
-# Slots in which pairs are counted, and the odd number that spreads pairs over them.
-SLOTS = 1 << 20
-MIXER = 0x9E3779B97F4A7C15 - (1 << 64)
+# Slots in which pairs are counted (few enough for a processor's cache), and the odd
+# number that spreads pairs over them.
+SLOT_BITS = 17
+SLOTS = 1 << SLOT_BITS
+MIXER = 0x9E3779B1
 
 
 @dataclass
@@ -33,7 +35,7 @@ class Grammar:
 
 def compress(ids: np.ndarray, sizes: np.ndarray, least_uses: int = LEAST_USES) -> Grammar:
     """Grammar of ``ids``, which are consecutive parts of ``sizes`` ids each; no pair joins two parts."""
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.int32)
     first_rule = int(symbols.max(initial=-1)) + 1
     ends = np.zeros(len(symbols), dtype=bool)
     ends[np.cumsum(sizes)[sizes > 0] - 1] = True
@@ -73,20 +75,29 @@ def _frequent_pairs(
     get another slot in the next round. Where two frequent pairs overlap, the more
     frequent one wins.
     """
-    keys = symbols[:-1] << 32 | symbols[1:]
-    slots = (keys * (MIXER + 2 * turn)) >> 44 & (SLOTS - 1)
-    owner = np.full(SLOTS, -1, dtype=np.int64)
-    inside = ~ends[:-1]
-    owner[slots[inside]] = keys[inside]
-    counted = inside & (owner[slots] == keys)
-    uses = np.bincount(slots[counted], minlength=SLOTS)
-    weight = np.zeros(len(keys) + 2, dtype=np.int64)
-    weight[1:-1] = np.where(counted, uses[slots] << 20 | slots, 0)
-    here = weight[1:-1]
-    places = np.flatnonzero((here >= least_uses << 20) & (here > weight[:-2]) & (here >= weight[2:]))
-    chosen = slots[places]
-    paying = np.bincount(chosen, minlength=SLOTS)[chosen] >= least_uses
-    return places[paying], chosen[paying]
+    left, right = symbols[:-1], symbols[1:]
+    slots = left.astype(np.uint32) * np.uint32(MIXER + 2 * turn)
+    slots ^= right.astype(np.uint32)
+    slots *= np.uint32(MIXER)
+    slots >>= np.uint32(32 - SLOT_BITS)
+    # Most pairs are rare and leave here.
+    many = np.bincount(slots, minlength=SLOTS) >= least_uses
+    places = np.flatnonzero(many[slots] & ~ends[:-1])
+    slots, left, right = slots[places], left[places], right[places]
+    owner = np.zeros(SLOTS, dtype=np.int32)
+    owner[slots] = places
+    own = owner[slots]
+    counted = (symbols[own] == left) & (symbols[own + 1] == right)
+    places, slots = places[counted], slots[counted]
+    uses = np.bincount(slots, minlength=SLOTS)
+    # Slot numbers decide between pairs that are used equally often.
+    weight = np.zeros(len(symbols) + 2, dtype=np.int64)
+    here = (uses << SLOT_BITS)[slots] | slots
+    weight[places + 1] = here
+    best = (here > weight[places]) & (here >= weight[places + 2]) & (uses[slots] >= least_uses)
+    places, slots = places[best], slots[best]
+    paying = np.bincount(slots, minlength=SLOTS)[slots] >= least_uses
+    return places[paying], slots[paying]
 
 
 def _unfold(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:

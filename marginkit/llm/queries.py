@@ -85,7 +85,7 @@ def stored_token_ids(spark: SparkSession, folder: str, tokenizer_file: str | Non
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = shared_path(spark, "token_files", uuid.uuid4().hex)
     docs = read(spark, folder, "documents")
-    token_files.write(token_files.encoded(docs, tokenizer_file, end_id=1, spaces_part=True), path)
+    token_files.write(token_files.encoded(docs, tokenizer_file, end_id=1, by_words=True), path)
     size = (F.octet_length("ids") / 4).cast("long")
     return token_files.read_documents(spark, path).select(
         "doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")

@@ -12,10 +12,11 @@ Spark writes the files, so a repeated task replaces its own shards and none else
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from marginkit.llm import pair_grammar
 from marginkit.llm.pair_grammar import Grammar
 
-SHARD_IDS = 1 << 20
+SHARD_IDS = 1 << 18
 # Texts are encoded in groups of about so many characters.
-GROUP_CHARS = 1 << 22
-# Pieces and ids remembered before the memory of pieces starts anew.
-MOST_PIECES = 1_000_000
-MOST_PIECE_IDS = 1 << 24
+GROUP_CHARS = 1 << 20
+# Pieces, parts of pieces and their ids remembered before that memory starts anew.
+MOST_PIECES = 500_000
+MOST_PARTS = 1_000_000
+MOST_IDS = 1 << 24
+# Signs that often follow a word, and words encoded in one text.
+SIGNS = ".,;:!?)"
+WORDS_AT_ONCE = 4096
 
 # A shard's columns beside its document ids. Numbers are little-endian, 2 or (if wide) 4 bytes each.
 SHARD_COLUMNS = {
@@ -50,65 +55,140 @@ SHARD_COLUMNS = {
 }
 
 
-@cache
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
-    from tokenizers import Tokenizer
+class _Numbers(dict):
+    """Number of each text; one not seen before gets the next number and waits in ``new``."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, text: str) -> int:
+        self[text] = number = len(self)
+        self.new.append(text)
+        return number
+
+
+class _Growing:
+    """Numbers in one array that doubles when it is full."""
+
+    def __init__(self, kind: type) -> None:
+        self.items, self.size = np.empty(1 << 16, dtype=kind), 0
 
-    return Tokenizer.from_str(definition)
+    def add(self, more: np.ndarray) -> None:
+        size = self.size + len(more)
+        if size > len(self.items):
+            self.items = np.concatenate([self.items, np.empty(size, dtype=self.items.dtype)])
+        self.items[self.size : size] = more
+        self.size = size
 
 
-class _Pieces(dict):
-    """Number of each piece of text; a piece not seen before gets the next one."""
+class _IdLists:
+    """Lists of ids, one after the other, that can be joined in any order."""
 
     def __init__(self) -> None:
-        self.new: list[str] = []
+        self.ids, self.stops = _Growing(np.int32), _Growing(np.int64)
+        self.stops.add(np.zeros(1, dtype=np.int64))
 
-    def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
-        self.new.append(piece)
-        return number
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.stops.add(self.ids.size + np.cumsum(sizes))
+        self.ids.add(ids)
 
+    def joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of lists ``numbers``, and the size of each."""
+        starts = self.stops.items[numbers]
+        sizes = self.stops.items[numbers + 1] - starts
+        shifts = starts - np.cumsum(sizes) + sizes
+        places = np.repeat(shifts, sizes)
+        places += np.arange(len(places))
+        return self.ids.items[places], sizes
 
-class TextEncoder:
-    """Ids of texts. With ``spaces_part``, each piece between spaces is encoded once and remembered."""
 
-    def __init__(self, definition: str, spaces_part: bool) -> None:
-        self.tokenizer = _tokenizer(definition)
-        self.spaces_part = spaces_part
-        self._forget()
+class TextEncoder:
+    """Ids of texts.
 
-    def _forget(self) -> None:
-        self.pieces = _Pieces()
-        self.ids = np.zeros(0, dtype=np.int64)
-        self.stops = np.zeros(1, dtype=np.int64)
+    With ``by_words``, every distinct piece between spaces is looked up once. Most
+    pieces are a word with a sign behind it; their words are encoded many at a time and
+    told apart by the ids that end a word.
+    """
 
-    def _encoded(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def __init__(self, definition: str, by_words: bool) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.by_words = by_words
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if suffix:
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self.pieces, self.piece_ids = _Numbers(), _IdLists()
+        self.parts, self.part_ids = _Numbers(), _IdLists()
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [text.ids for text in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(sizes.sum())), sizes
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if not self.spaces_part:
-            return [np.array(ids, dtype=np.int64) for ids in self._encoded(texts)]
-        if len(self.pieces) > MOST_PIECES or len(self.ids) > MOST_PIECE_IDS:
-            self._forget()
-        number = self.pieces.__getitem__
-        numbered = []
-        for text in texts:
-            parts = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-            numbered.append(np.fromiter(map(number, parts), dtype=np.int64, count=len(parts)))
-        if self.pieces.new:
-            encoded = self._encoded(self.pieces.new)
-            self.pieces.new.clear()
-            sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-            self.ids = np.concatenate([self.ids, *[np.array(ids, dtype=np.int64) for ids in encoded if ids]])
-            self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(sizes)])
-        return [self._gathered(numbers) for numbers in numbered]
-
-    def _gathered(self, numbers: np.ndarray) -> np.ndarray:
-        starts = self.stops[numbers]
-        sizes = self.stops[numbers + 1] - starts
-        stops = np.cumsum(sizes)
-        return self.ids[np.repeat(starts - stops + sizes, sizes) + np.arange(int(stops[-1]))]
+        if not self.by_words:
+            ids, sizes = self._encoded(texts)
+            return np.split(ids, np.cumsum(sizes)[:-1])
+        if len(self.pieces) > MOST_PIECES or self.piece_ids.ids.size > MOST_IDS:
+            self.pieces, self.piece_ids = _Numbers(), _IdLists()
+        if len(self.parts) > MOST_PARTS or self.part_ids.ids.size > MOST_IDS:
+            self.parts, self.part_ids = _Numbers(), _IdLists()
+        split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
+        counts = [len(pieces) for pieces in split]
+        numbers = np.fromiter(
+            map(self.pieces.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=sum(counts)
+        )
+        self._learn()
+        ids, sizes = self.piece_ids.joined(numbers)
+        stops = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
+        return np.split(ids, stops[:-1])
+
+    def _learn(self) -> None:
+        """Find the ids of new pieces: a word and the signs behind it, or the piece as it is."""
+        part, numbers = self.parts.__getitem__, []
+        for piece in self.pieces.new:
+            word = piece.rstrip(SIGNS)
+            if word.isalpha():
+                numbers.append(part(word.lower() if self.lowers and word.isascii() else word))
+                numbers.append(part(piece[len(word) :]))
+            else:
+                numbers.append(part(piece))
+                numbers.append(part(""))
+        self.pieces.new.clear()
+        new = self.parts.new
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self.part_ids.add(*self._parts(new[start : start + WORDS_AT_ONCE]))
+        self.parts.new = []
+        ids, sizes = self.part_ids.joined(np.array(numbers, dtype=np.int64))
+        self.piece_ids.add(ids, sizes.reshape(-1, 2).sum(axis=1))
+
+    def _parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        is_word = np.fromiter(map(str.isalpha, parts), dtype=bool, count=len(parts))
+        words = [part for part in parts if part.isalpha()]
+        ids, _ = self._encoded([" ".join(words)])
+        ends = np.flatnonzero(self.ends_word[ids])
+        if len(ends) != len(words):
+            return self._encoded(parts)
+        others, other_sizes = self._encoded([part for part in parts if not part.isalpha()])
+        # Put words and other parts back in their common order.
+        sizes = np.empty(len(parts), dtype=np.int64)
+        sizes[is_word], sizes[~is_word] = np.diff(ends, prepend=-1), other_sizes
+        of_word = np.repeat(is_word, sizes)
+        mixed = np.empty(len(of_word), dtype=np.int32)
+        mixed[of_word], mixed[~of_word] = ids, others
+        return mixed, sizes
+
+
+@cache
+def _encoder(definition: str, by_words: bool) -> TextEncoder:
+    """One encoder a Python process, so the tasks that it runs share the words it has seen."""
+    return TextEncoder(definition, by_words)
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
@@ -149,13 +229,13 @@ def _shard(part: int, start: int, keys: pa.Array, parts: list[np.ndarray]) -> pa
 
 
 def encoded(
-    docs: DataFrame, tokenizer_file: str, end_id: int, spaces_part: bool = False, shard_ids: int = SHARD_IDS
+    docs: DataFrame, tokenizer_file: str, end_id: int, by_words: bool = False, shard_ids: int = SHARD_IDS
 ) -> DataFrame:
     """Shards of the ids of all documents in ascending order of ``doc_id``, ``end_id`` after each.
 
     ``tokenizer_file`` is a definition of the tokenizers library, read where the job
-    starts. ``spaces_part`` says that its tokens never hold or depend on white space,
-    which lets every distinct piece of text be encoded only once.
+    starts. ``by_words`` says that it drops white space, takes a run of letters apart from other
+    signs and ends it with its own token, so every distinct word is encoded only once.
 
     Null and empty texts give the end id alone; texts of any length are encoded whole.
     Repeated ids stay separate documents, next to each other and in an order fixed by
@@ -166,7 +246,7 @@ def encoded(
         definition = file.read()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(definition, spaces_part)
+        encode = _encoder(definition, by_words)
         part, start = TaskContext.get().partitionId(), 0
         keys, parts, held = [], [], 0
         for new_keys, texts in _groups(batches):

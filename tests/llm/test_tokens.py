@@ -53,9 +53,9 @@ def test_files_hold_every_document_in_order(spark, tmp_path):
     rows = [(2**60 + i, text) for i, text in enumerate(texts)] + [(None, "no id"), (2**60, None)]
     docs = spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, ids string")
     expected = directly_encoded(sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)), 7)
-    for spaces_part in (True, False):
-        path = str(tmp_path / str(spaces_part))
-        token_files.write(token_files.encoded(docs, tokenizer_file(), 7, spaces_part, shard_ids=50), path)
+    for by_words in (True, False):
+        path = str(tmp_path / str(by_words))
+        token_files.write(token_files.encoded(docs, tokenizer_file(), 7, by_words, shard_ids=50), path)
         stored = [(r.doc_id, r.start, bytes(r.ids)) for r in token_files.read_documents(spark, path).collect()]
         assert sorted(stored, key=lambda r: r[1]) == expected
         some = token_files.read_documents(spark, path, [2**60 + 3, 5]).collect()
