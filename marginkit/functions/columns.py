@@ -15,8 +15,8 @@ from marginkit.schemas import MONEY
 
 # Text that reads as a decimal number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Highest rim size an open-ended band accepts.
 OPEN_RIM_MAX = 9999

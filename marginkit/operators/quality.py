@@ -9,13 +9,14 @@ arithmetic and row accounting from feed to outcome.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions.columns import margin_pct, money, z
-from marginkit.operators.routing import in_scope, is_orphan, within_bounds
+from marginkit.operators.routing import in_scope
 from marginkit.policy import COMMERCIAL, FINANCIAL, FORMULA_VERSIONS
 
 # Columns that must never be NULL, per named relation (in check order).
@@ -49,6 +50,18 @@ REQUIRED_COLUMNS: tuple[tuple[str, str], ...] = (
 )
 
 
+# The required columns of the landed sales, and those that only need the lookups.
+SALES_COLUMNS = (("stage_sales", "article_id"),)
+_LINE_RELATIONS = {
+    "resolve_warehouse", "orphan_quarantine", "shipping_costs", "line_revenue", "line_cost", "line_profit",
+    "margin_quarantine", "commercial_rows", "financial_rows", "rebate_eligibility", "rebate_amount",
+    "financial_revenue", "net_margin_fact",
+}
+LOOKUP_COLUMNS = tuple(
+    pair for pair in REQUIRED_COLUMNS if pair[0] not in _LINE_RELATIONS and pair not in SALES_COLUMNS
+)
+
+
 def null_counts(relations: dict[str, DataFrame], required=REQUIRED_COLUMNS) -> DataFrame:
     """(relation, column_name, violations): NULLs in each required column.
 
@@ -77,70 +90,93 @@ def null_counts(relations: dict[str, DataFrame], required=REQUIRED_COLUMNS) -> D
     return reduce(DataFrame.unionByName, parts)
 
 
-def null_counts_in_one_pass(df: DataFrame, checks: Sequence[tuple[str, str, Column]]) -> DataFrame:
-    """NULL counts of relations that are parts of ``df``: (relation, column, condition of its rows)."""
-    counts = df.agg(
-        *[
-            F.count_if(F.coalesce(member, F.lit(False)) & F.col(column).isNull()).alias(f"_n{i}")
-            for i, (_, column, member) in enumerate(checks)
-        ]
-    )
-    pairs = [
-        F.struct(
-            F.lit(relation).alias("relation"),
-            F.lit(column).alias("column_name"),
-            F.col(f"_n{i}").cast("bigint").alias("violations"),
-        )
-        for i, (relation, column, _) in enumerate(checks)
+@dataclass(frozen=True)
+class LineCheck:
+    """A check of single rows of ``NetMarginBuild.outcomes``: rows that meet ``violated`` break it."""
+
+    check_name: str
+    relation: str
+    detail: str
+    violated: Column
+
+
+def line_checks() -> list[LineCheck]:
+    """The checks that need the sales, all countable in one pass over the outcomes of the lines.
+
+    Every resolved line has one orphan or commercial row, every costed line one
+    commercial row, and every line and agreement one financial row.
+    """
+    outcome = F.col("outcome")
+    costed, financial = outcome == COMMERCIAL, outcome == FINANCIAL
+    orphan, suspicious = outcome == "orphan_quarantine", outcome == "margin_quarantine"
+    in_fact = F.col("relation") == "net_margin_fact"
+    required = [
+        ("resolve_warehouse", "clean_supplier", "clean_supplier", costed | orphan),
+        ("orphan_quarantine", "clean_supplier", "clean_supplier", orphan),
+        ("shipping_costs", "clean_supplier", "clean_supplier", costed),
+        ("line_revenue", "revenue", "revenue", costed),
+        ("line_cost", "total_cost", "total_cost", costed),
+        ("line_profit", "net_profit", "net_profit", costed),
+        ("margin_quarantine", "quarantine_reason", "quarantine_reason", suspicious),
+        ("commercial_rows", "formula_version", "formula_version", in_fact & costed),
+        ("financial_rows", "formula_version", "formula_version", in_fact & financial),
+        ("rebate_eligibility", "rebate_eligible", "rebate_eligible", financial),
+        ("rebate_amount", "rebate_amount", "rebate_amount", financial),
+        ("financial_revenue", "financial_revenue", "revenue", financial),
+        ("net_margin_fact", "formula_version", "formula_version", in_fact),
     ]
-    return counts.select(F.inline(F.array(*pairs)))
+    checks = [
+        LineCheck("not_null", relation, detail, member & F.col(column).isNull())
+        for relation, detail, column, member in required
+    ]
+    accepted = F.col("formula_version").isin(*FORMULA_VERSIONS)
+    lower = F.col("net_margin_pct") < F.col("commercial_margin_pct")
+    return checks + [
+        LineCheck("accepted_values", "net_margin_fact", "formula_version", in_fact & ~accepted),
+        LineCheck("version_order", "financial_margin", "financial margin below commercial", financial & lower),
+        LineCheck("fact_arithmetic", "net_margin_fact", "measures disagree with amounts", in_fact & ~amounts_agree()),
+    ]
+
 
+def violations(check: LineCheck) -> Column:
+    """Number of rows that break a check."""
+    return F.count_if(F.coalesce(check.violated, F.lit(False))).cast("bigint")
 
-def build_null_counts(build, fact: DataFrame | None = None, quarantine: DataFrame | None = None) -> DataFrame:
-    """The not-null checks of a build, with one pass for each group of relations.
 
-    The line-level relations are parts of the resolved lines, the costed lines, the
-    rebated lines and the fact. Fact rows without an eligibility are the commercial
-    ones, whatever their version says. ``fact`` and ``quarantine`` may be the
-    published tables.
+def build_null_counts(build, fact: DataFrame | None = None) -> DataFrame:
+    """The not-null checks of a build; those that need the sales take one pass over the costed lines.
+
+    ``fact`` may be a stored fact, which is then checked in place of the built one. In
+    it, rows without an eligibility are the commercial ones, whatever their version says.
     """
-    fact = build.net_margin_fact if fact is None else fact
-    every = F.lit(True)
-    grouped = [
-        (
-            build.resolve_warehouse,
-            [("resolve_warehouse", "clean_supplier", every), ("orphan_quarantine", "clean_supplier", is_orphan())],
-        ),
-        (
-            build.costed,
-            [
-                ("shipping_costs", "clean_supplier", every),
-                ("line_revenue", "revenue", every),
-                ("line_cost", "total_cost", every),
-                ("line_profit", "net_profit", every),
-            ],
-        ),
-        (
-            build.rebated,
-            [(name, name, every) for name in ("rebate_amount", "financial_revenue")]
-            + [("rebate_eligibility", "rebate_eligible", every)],
-        ),
-        (
-            fact,
-            [
-                ("commercial_rows", "formula_version", F.col("rebate_eligible").isNull()),
-                ("financial_rows", "formula_version", F.col("rebate_eligible").isNotNull()),
-                ("net_margin_fact", "formula_version", every),
-            ],
-        ),
+    checks = [check for check in line_checks() if check.check_name == "not_null"]
+    parts = []
+    if fact is not None:
+        eligible = F.col("rebate_eligible")
+        members = {
+            "commercial_rows": fact.filter(eligible.isNull()),
+            "financial_rows": fact.filter(eligible.isNotNull()),
+            "net_margin_fact": fact,
+        }
+        checks = [check for check in checks if check.relation not in members]
+        parts.append(null_counts(members, [(name, "formula_version") for name in members]))
+    counts = build.outcomes.agg(*[violations(check).alias(f"_n{i}") for i, check in enumerate(checks)])
+    pairs = [
+        F.struct(
+            F.lit(check.relation).alias("relation"),
+            F.lit(check.detail).alias("column_name"),
+            F.col(f"_n{i}").alias("violations"),
+        )
+        for i, check in enumerate(checks)
     ]
-    done = {relation for _, checks in grouped for relation, _, _ in checks}
-    rest = [pair for pair in REQUIRED_COLUMNS if pair[0] not in done]
-    relations = {relation: getattr(build, relation) for relation, _ in rest}
-    if quarantine is not None:
-        relations["margin_quarantine"] = quarantine
-    parts = [null_counts_in_one_pass(df, checks) for df, checks in grouped]
-    return reduce(DataFrame.unionByName, [*parts, null_counts(relations, rest)])
+    parts.append(counts.select(F.inline(F.array(*pairs))))
+    return reduce(DataFrame.unionByName, [*parts, lookup_null_counts(build, LOOKUP_COLUMNS + SALES_COLUMNS)])
+
+
+def lookup_null_counts(build, required=None) -> DataFrame:
+    """The not-null checks of the staged and derived lookups."""
+    required = LOOKUP_COLUMNS if required is None else required
+    return null_counts({relation: getattr(build, relation) for relation, _ in required}, required)
 
 
 def accepted_values(
@@ -266,63 +302,75 @@ def _close(a: Column, b: Column, rel: float = 1e-9) -> Column:
     return both_null | F.coalesce(near, F.lit(False))
 
 
-def fact_arithmetic(fact: DataFrame) -> DataFrame:
-    """Fact rows whose measures disagree with their own amount columns."""
-    expected_revenue = money(
+def _expected_measures() -> dict[str, Column]:
+    """For each measure, whether it follows from the row's own amounts."""
+    revenue = money(
         z("articles_total_sellout_price_excl_taxes_excl_discount")
         + z("line_total_discount_excl_taxes")
         + z("delivery_fee_total_excl_taxes")
         + z("fitting_sellin_price")
         + F.col("rebate_amount")
     )
-    expected_cost = money(
+    cost = money(
         z("supplier_total_buying_price") + F.col("base_shipping_cost") + F.col("supplier_delivery_fee")
     )
-    expected_profit = money(F.col("revenue") - F.col("total_cost"))
-    expected_margin = margin_pct("net_profit", "revenue", "total_cost", "line_category")
+    profit = money(F.col("revenue") - F.col("total_cost"))
+    margin = margin_pct("net_profit", "revenue", "total_cost", "line_category")
+    return {
+        "revenue_ok": F.col("revenue").eqNullSafe(revenue),
+        "cost_ok": F.col("total_cost").eqNullSafe(cost),
+        "profit_ok": F.col("net_profit").eqNullSafe(profit),
+        "margin_ok": _close(F.col("net_margin_pct"), margin),
+    }
+
+
+def amounts_agree() -> Column:
+    """Whether all measures of a fact row follow from its own amounts."""
+    return reduce(lambda a, b: a & b, _expected_measures().values())
+
+
+def fact_arithmetic(fact: DataFrame) -> DataFrame:
+    """Fact rows whose measures disagree with their own amount columns."""
+    flags = _expected_measures()
     flagged = fact.select(
-        "order_number",
-        "invoice_number",
-        "formula_version",
-        F.col("revenue").eqNullSafe(expected_revenue).alias("revenue_ok"),
-        F.col("total_cost").eqNullSafe(expected_cost).alias("cost_ok"),
-        F.col("net_profit").eqNullSafe(expected_profit).alias("profit_ok"),
-        _close(F.col("net_margin_pct"), expected_margin).alias("margin_ok"),
-    )
-    return flagged.filter(
-        ~(F.col("revenue_ok") & F.col("cost_ok") & F.col("profit_ok") & F.col("margin_ok"))
+        "order_number", "invoice_number", "formula_version", *[flag.alias(name) for name, flag in flags.items()]
     )
+    return flagged.filter(~reduce(lambda a, b: a & b, [F.col(name) for name in flags]))
 
 
 def row_accounting(build) -> DataFrame:
     """(formula_version, outcome, n) for all six outcomes of a sales row.
 
-    Each relation is aggregated once for all of its outcomes, and every outcome
+    All outcomes of in-scope lines are counted in one pass, and every outcome
     appears even when its count is 0.
     """
-    policy = build.policy
-
-    def outcomes(df: DataFrame, version: str | None, **members: Column) -> DataFrame:
-        counts = df.agg(*[F.count_if(F.coalesce(m, F.lit(False))).alias(name) for name, m in members.items()])
-        rows = [
-            F.struct(
-                F.lit(version).cast("string").alias("formula_version"),
-                F.lit(name).alias("outcome"),
-                F.col(name).cast("bigint").alias("n"),
-            )
-            for name in members
-        ]
-        return counts.select(F.inline(F.array(*rows)))
 
-    def missed(condition: Column) -> Column:
-        return ~F.coalesce(condition, F.lit(False))
-
-    commercial = within_bounds("net_margin_pct", policy)
-    financial = within_bounds("financial_net_margin_pct", policy)
-    parts = [
-        outcomes(build.stage_sales, None, out_of_scope=missed(in_scope(policy))),
-        outcomes(build.resolve_warehouse, None, orphan=is_orphan()),
-        outcomes(build.costed, COMMERCIAL, fact=commercial, quarantined=missed(commercial)),
-        outcomes(build.rebated, FINANCIAL, fact=financial, dropped=missed(financial)),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    def row(version: str | None, outcome: str, count: str) -> Column:
+        return F.struct(
+            F.lit(version).cast("string").alias("formula_version"),
+            F.lit(outcome).alias("outcome"),
+            F.col(count).cast("bigint").alias("n"),
+        ).alias("row")
+
+    outcome, kept = F.col("outcome"), F.col("relation").isNotNull()
+    lines = build.outcomes.agg(
+        F.count_if(outcome == "orphan_quarantine").alias("_orphan"),
+        F.count_if((outcome == COMMERCIAL) & kept).alias("_commercial"),
+        F.count_if((outcome == COMMERCIAL) & ~kept).alias("_quarantined"),
+        F.count_if((outcome == FINANCIAL) & kept).alias("_financial"),
+        F.count_if((outcome == FINANCIAL) & ~kept).alias("_dropped"),
+    )
+    unscoped = build.stage_sales.agg(F.count_if(~F.coalesce(in_scope(build.policy), F.lit(False))).alias("_unscoped"))
+    return unscoped.select(row(None, "out_of_scope", "_unscoped")).select("row.*").unionByName(
+        lines.select(
+            F.inline(
+                F.array(
+                    row(None, "orphan", "_orphan"),
+                    row(COMMERCIAL, "fact", "_commercial"),
+                    row(COMMERCIAL, "quarantined", "_quarantined"),
+                    row(FINANCIAL, "fact", "_financial"),
+                    row(FINANCIAL, "dropped", "_dropped"),
+                )
+            )
+        )
+    )

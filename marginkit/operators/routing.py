@@ -136,25 +136,31 @@ def financial_rows(financial: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def version_rows(lines: DataFrame, is_financial: Column, policy: Policy) -> DataFrame:
-    """Fact rows of both versions from costed lines that appear once per version.
+def add_version_measures(lines: DataFrame, is_financial: Column, policy: Policy) -> DataFrame:
+    """Rebate, revenue, profit and margin of lines that appear once per version.
 
     A commercial row earns no rebate: its rebate is 0 and its eligibility NULL,
     so one revenue, profit and margin formula serves both versions (revenue plus
-    rebate, minus cost). Each row is then kept or dropped by its own version's
-    margin bounds.
+    rebate, minus cost).
     """
     rebated = lines.withColumn(
         "rebate_eligible", F.when(is_financial, eligibility_column(policy))
     ).withColumn("rebate_amount", rebate_amount_column())
-    measured = (
+    return (
         rebated.withColumn("revenue", money(F.col("revenue") + F.col("rebate_amount")))
         .withColumn("net_profit", money(F.col("revenue") - F.col("total_cost")))
         .withColumn(
             "net_margin_pct", margin_pct("net_profit", "revenue", "total_cost", "line_category")
         )
     )
-    kept = measured.filter(within_bounds("net_margin_pct", policy))
+
+
+def version_rows(lines: DataFrame, is_financial: Column, policy: Policy) -> DataFrame:
+    """Fact rows of both versions from costed lines that appear once per version.
+
+    Each row is kept or dropped by its own version's margin bounds.
+    """
+    kept = add_version_measures(lines, is_financial, policy).filter(within_bounds("net_margin_pct", policy))
     return kept.select(
         *FACT_COLUMNS[:29],
         F.when(is_financial, F.lit(FINANCIAL)).otherwise(F.lit(COMMERCIAL)).alias("formula_version"),

@@ -35,12 +35,16 @@ from marginkit.operators.lookups import (
     spread_nulls,
     to_periods,
 )
-from marginkit.policy import DEFAULT_POLICY, Policy
+from marginkit.policy import COMMERCIAL, DEFAULT_POLICY, FINANCIAL, FORMULA_VERSIONS, Policy
 from marginkit.schemas import ENRICHED_COLUMNS, LINE_IDENTITY, MEASURE_COLUMNS
 from marginkit.sources.feeds import RawFeeds
 
 IDENTITY = list(LINE_IDENTITY)
 
+# Outcomes of a line beside the two formula versions, named after the tables that take them.
+ORPHANS = "orphan_quarantine"
+SUSPICIOUS = "margin_quarantine"
+
 # Lookups whose size is checked before the joins that use them.
 _LOOKUPS = (
     "stage_supplier_mapping",
@@ -227,7 +231,7 @@ class NetMarginBuild:
         keys = ["clean_supplier", "warehouse", "fsa", "rim_min", "rim_max"]
         return collapse_max(self.stage_fee_bands, keys, {"shipping_fee": "shipping_fee"})
 
-    def _fee_matched(self, lines: DataFrame) -> DataFrame:
+    def _fee_matched(self, lines: DataFrame, supplier: Column | None = None) -> DataFrame:
         fees = self._lookup(
             "dedup_shipping_fees",
             self.dedup_shipping_fees.select(
@@ -243,7 +247,7 @@ class NetMarginBuild:
             lines,
             fees,
             [
-                (F.col("clean_supplier"), F.col("_f_supplier")),
+                (F.col("clean_supplier") if supplier is None else supplier, F.col("_f_supplier")),
                 (F.col("clean_warehouse"), F.col("_f_warehouse")),
                 (F.col("customer_fsa"), F.col("_f_fsa")),
             ],
@@ -253,14 +257,15 @@ class NetMarginBuild:
         )
         return joined.drop("_f_supplier", "_f_warehouse", "_f_fsa", "_f_rim_min", "_f_rim_max")
 
-    def _rate_matched(self, lines: DataFrame) -> DataFrame:
+    def _rate_matched(self, lines: DataFrame, supplier: Column | None = None) -> DataFrame:
         rates = self._lookup(
             "stage_supplier_rates",
             self.stage_supplier_rates.select(
                 F.col("clean_supplier").alias("_r_supplier"), "base_shipping_charge_per_tyre"
             ),
         )
-        joined = dictionary_join(lines, rates, [(F.col("clean_supplier"), F.col("_r_supplier"))])
+        supplier = F.col("clean_supplier") if supplier is None else supplier
+        joined = dictionary_join(lines, rates, [(supplier, F.col("_r_supplier"))])
         return joined.drop("_r_supplier")
 
     @cached_property
@@ -288,8 +293,12 @@ class NetMarginBuild:
 
     @cached_property
     def shipping_costs(self) -> DataFrame:
-        lines = measures.add_postal_zone(self.costable_sales)
-        priced = self._rate_matched(self._fee_matched(lines))
+        return self._enriched(self.costable_sales)
+
+    def _enriched(self, lines: DataFrame, supplier: Column | None = None) -> DataFrame:
+        """Lines with their shipping costs; ``supplier`` may be NULL where none should be looked up."""
+        zoned = measures.add_postal_zone(lines)
+        priced = self._rate_matched(self._fee_matched(zoned, supplier), supplier)
         return priced.withColumns(measures.shipping_cost_columns()).select(*ENRICHED_COLUMNS)
 
     # -- commercial measures and routing -------------------------------------
@@ -484,6 +493,39 @@ class NetMarginBuild:
         """The fact as the plain union of the two versions (two passes over the lines)."""
         return self.commercial_rows.unionByName(self.financial_rows)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """All that the build makes of the in-scope lines, from a single pass over the sales.
+
+        A line appears once per ``outcome``: as an orphan, or in both formula versions
+        and, if its commercial margin is suspicious, in the margin quarantine. ``relation``
+        names the table that takes the row; it is NULL for a version out of bounds.
+        """
+        supplier = F.when(~routing.is_orphan(), F.col("clean_supplier"))
+        lines = self._priced(measures.add_measures(self._enriched(self.resolve_warehouse, supplier)))
+        lines = lines.withColumn("quarantine_reason", routing.quarantine_reason("net_margin_pct", self.policy))
+        held = F.col("quarantine_reason").isNotNull() & ~routing.is_delivery()
+        versions = [F.lit(COMMERCIAL), F.lit(FINANCIAL)]
+        ways = (
+            F.when(routing.is_orphan(), F.array(F.lit(ORPHANS)))
+            .when(held, F.array(*versions, F.lit(SUSPICIOUS)))
+            .otherwise(F.array(*versions))
+        )
+        split = lines.withColumns({"outcome": F.explode(ways), "commercial_margin_pct": F.col("net_margin_pct")})
+        is_financial = F.col("outcome") == FINANCIAL
+        measured = routing.add_version_measures(
+            self._with_terms(split, F.when(is_financial, F.col("reference_id"))), is_financial, self.policy
+        )
+        is_version = F.col("outcome").isin(*FORMULA_VERSIONS)
+        kept = F.when(routing.within_bounds("net_margin_pct", self.policy), F.lit("net_margin_fact"))
+        return measured.withColumns(
+            {
+                "formula_version": F.when(is_version, F.col("outcome")),
+                "quarantine_reason": F.when(F.col("outcome") == SUSPICIOUS, F.col("quarantine_reason")),
+                "relation": F.when(is_version, kept).otherwise(F.col("outcome")),
+            }
+        )
+
     # -- access by name ------------------------------------------------------
 
     def relation(self, name: str) -> DataFrame:

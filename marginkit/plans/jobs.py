@@ -19,6 +19,7 @@ from marginkit.plans import runs
 from marginkit.plans.build import RELATION_NAMES, NetMarginBuild
 from marginkit.policy import DEFAULT_POLICY, Policy
 from marginkit.sources import feeds as feed_io
+from marginkit.sources.published import full_name
 from marginkit.sources.storage import read_table, replace_table, shared_path
 
 log = logging.getLogger(__name__)
@@ -225,8 +226,8 @@ def fact_from_csv_feeds(
 ) -> DataFrame:
     """Full build from feeds delivered as CSV text; returns the fact as the named table holds it."""
     root = target or shared_path(spark, "fact_from_csv_feeds")
-    result = runs.run_full_build(feed_io.read_csv_feeds(spark, feeds_dir), root, table=table)
-    return spark.table(table).select(*result.fact_schema.fieldNames())
+    runs.run_full_build(feed_io.read_csv_feeds(spark, feeds_dir), root, table=table)
+    return spark.table(full_name(spark, table))
 
 
 def publish_fact(spark: SparkSession, feeds_dir: str, target: str | None = None) -> DataFrame:

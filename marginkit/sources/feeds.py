@@ -42,6 +42,10 @@ class RawFeeds:
         """Same lookups, other sales rows (a landed batch, a replay window...)."""
         return RawFeeds(self.spark, **(self._feeds | {"raw_sales": sales}))
 
+    def as_openers(self) -> dict[str, DataFrame | Callable[[], DataFrame]]:
+        """The feeds as given or opened so far, to build other feeds from."""
+        return dict(self._feeds)
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self._feeds}
 

@@ -5,16 +5,20 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marginkit.plans import jobs, runs
 from marginkit.plans.build import NetMarginBuild
 from marginkit.schemas import raw_schema
 from marginkit.sources.feeds import MissingColumnsError, conform_sales_table, load_csv_feed, read_feeds
-from tests.feeds_builder import make_feeds, sale
+from marginkit.sources.published import PublishedTables
+from tests.compare import spark_rows
+from tests.feeds_builder import D, make_feeds, sale
 
 
 def physical_plan(df) -> str:
@@ -116,9 +120,12 @@ def test_refresh_adds_only_new_rows_and_is_idempotent(spark, sf_dir, tmp_path):
 def test_full_build_publishes_fact_quarantines_and_checks(spark, sf_dir, tmp_path):
     root = str(tmp_path / "build")
     result = runs.run_full_build(read_feeds(spark, sf_dir), root)
-    for table in ("net_margin_fact", "orphan_quarantine", "margin_quarantine", "checks"):
-        assert spark.read.parquet(f"{root}/{table}").count() > 0
-    checks = spark.read.parquet(f"{root}/checks")
+    tables, build = PublishedTables(spark, root), NetMarginBuild(read_feeds(spark, sf_dir))
+    for table in ("net_margin_fact", "orphan_quarantine", "margin_quarantine"):
+        built = build.relation(table)
+        assert Counter(spark_rows(tables.read(table, built.schema))) == Counter(spark_rows(built))
+    checks = tables.read("checks", T.StructType.fromDDL("check_name string, relation string, detail string, violations long"))
+    assert sorted(tuple(c) for c in checks.collect() if c["violations"]) == sorted(result.failures)
     assert checks.filter(F.col("check_name") == "not_null").count() == 26
     failed = {f[0] for f in result.failures}
     assert "fact_arithmetic" not in failed and "accepted_values" not in failed
@@ -130,14 +137,41 @@ def test_a_relation_opens_only_the_feeds_it_needs(spark, sf_dir, tmp_path):
     assert jobs.resolve_supplier(spark, str(tmp_path)).count() == jobs.resolve_supplier(spark, sf_dir).count()
 
 
-def test_an_unreadable_date_on_any_row_stops_the_build_before_it_writes(spark, tmp_path):
+@pytest.mark.parametrize(
+    "sales,lookups",
+    [
+        ([sale(), sale(status="PENDING", orderDate="2025-99-01")], {}),
+        ([sale(), sale(lineCategory="SERVICE", invoiceDate="2025-99-01")], {}),
+        ([sale()], {"raw_list_prices": [(1, "N/A", "m", D(1), "2025-99-01")]}),
+        ([sale()], {"raw_rebates_board": [("unused", "Expired", None, "2025-99-01")]}),
+    ],
+)
+def test_an_unreadable_date_on_any_row_stops_the_build_before_it_writes(spark, tmp_path, sales, lookups):
     target = tmp_path / "fact"
-    feeds = make_feeds(spark, [sale(), sale(status="PENDING", orderDate="2025-99-01")])
     with pytest.raises(Exception, match="2025-99-01"):
-        runs.run_full_build(feeds, str(target))
+        runs.run_full_build(make_feeds(spark, sales, **lookups), str(target))
     assert not target.exists()
 
 
+def test_the_full_build_reads_the_sales_twice(spark, sf_dir, tmp_path):
+    tasks = spark.sparkContext.accumulator(0)
+    feeds = read_feeds(spark, sf_dir)
+
+    def counted(batches):
+        tasks.add(1)
+        yield from batches
+
+    sales = feeds.raw_sales.coalesce(1).mapInArrow(counted, feeds.raw_sales.schema)
+    runs.run_full_build(feeds.with_sales(sales), str(tmp_path / "build"))
+    assert tasks.value == 2
+
+
+def test_a_number_ends_where_its_text_ends(spark):
+    sales = [sale(partNumber=text) for text in ("42", " 42 ", "42\n", "42\r\n", "4\n2")]
+    found = NetMarginBuild(make_feeds(spark, sales)).stage_sales.collect()
+    assert [row["mspn"] for row in found] == [42, 42, None, None, None]
+
+
 def test_quarantines_are_stored_and_replaced(spark, sf_dir, tmp_path):
     for job in (jobs.orphan_quarantine, jobs.margin_quarantine):
         target = str(tmp_path / job.__name__)
