@@ -19,8 +19,8 @@ from marginkit.plans import runs
 from marginkit.plans.build import RELATION_NAMES, NetMarginBuild
 from marginkit.policy import DEFAULT_POLICY, Policy
 from marginkit.sources import feeds as feed_io
-from marginkit.sources.published import full_name
-from marginkit.sources.storage import read_table, replace_table, shared_path
+from marginkit.sources.published import PublishedTables, full_name
+from marginkit.sources.storage import shared_path
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +46,10 @@ def _run_folder(spark: SparkSession, job: str) -> str:
     return shared_path(spark, job, uuid.uuid4().hex)
 
 
-def _stored(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    replace_table(df, target)
-    return read_table(spark, target, df.schema)
+def _stored(spark: SparkSession, feeds_dir: str, name: str, target: str | None) -> DataFrame:
+    """One relation as a published table of its own, replaced and read back."""
+    tables = PublishedTables(spark, target or shared_path(spark, name))
+    return tables.replace(name, relation(spark, feeds_dir, name))
 
 
 # -- staged and intermediate relations ---------------------------------------
@@ -109,7 +110,7 @@ def costable_sales(spark, feeds_dir):
 
 def orphan_quarantine(spark, feeds_dir, target: str | None = None):
     """Replace the stored orphan quarantine table and read it back."""
-    return _stored(spark, relation(spark, feeds_dir, "orphan_quarantine"), target or shared_path(spark, "orphan_quarantine"))
+    return _stored(spark, feeds_dir, "orphan_quarantine", target)
 
 
 def postal_zone(spark, feeds_dir):
@@ -154,7 +155,7 @@ def commercial_margin(spark, feeds_dir):
 
 def margin_quarantine(spark, feeds_dir, target: str | None = None):
     """Replace the stored margin quarantine table and read it back."""
-    return _stored(spark, relation(spark, feeds_dir, "margin_quarantine"), target or shared_path(spark, "margin_quarantine"))
+    return _stored(spark, feeds_dir, "margin_quarantine", target)
 
 
 def commercial_rows(spark, feeds_dir):
@@ -232,11 +233,8 @@ def fact_from_csv_feeds(
 
 def publish_fact(spark: SparkSession, feeds_dir: str, target: str | None = None) -> DataFrame:
     """Replace the stored fact (partitioned by formula_version) and read it back."""
-    build = _build(spark, feeds_dir)
-    fact = build.net_margin_fact
-    target = target or shared_path(spark, "publish_fact", "net_margin_fact")
-    replace_table(fact, target, ("formula_version",))
-    return read_table(spark, target, fact.schema).select(*fact.columns)
+    tables = PublishedTables(spark, target or shared_path(spark, "publish_fact"))
+    return tables.replace("net_margin_fact", _build(spark, feeds_dir).net_margin_fact, ("formula_version",))
 
 
 def policy_override(spark: SparkSession, feeds_dir: str, policy: Policy = OVERRIDE_POLICY) -> DataFrame:
@@ -336,7 +334,7 @@ def audit_version_order(spark, feeds_dir):
 
 def audit_fact_arithmetic(spark, feeds_dir):
     """Store the fact and audit it as stored, so the amounts are read and not worked out again."""
-    target = shared_path(spark, "audit_fact_arithmetic", "net_margin_fact")
+    target = shared_path(spark, "audit_fact_arithmetic")
     return quality.fact_arithmetic(publish_fact(spark, feeds_dir, target))
 
 

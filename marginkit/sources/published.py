@@ -96,6 +96,11 @@ class PublishedTables:
         parts = [Part(**{**part.asDict(), "without_suppliers": tuple(part.without_suppliers)}) for part in row.parts]
         return Run(row.number, row.run, row.finished_at, row.note, tuple(parts))
 
+    def current_or_none(self) -> Run | None:
+        """The last publication; starts the list of runs if there is none."""
+        self.spark.createDataFrame([], RUN_SCHEMA).write.mode("ignore").parquet(self._list)
+        return self.current()
+
     def new_run(self) -> str:
         return uuid.uuid4().hex
 
@@ -108,13 +113,21 @@ class PublishedTables:
 
     def publish(self, run: str, parts: list[Part], note: str | None = None) -> None:
         """Make ``parts`` the published tables, in one step."""
-        self.spark.createDataFrame([], RUN_SCHEMA).write.mode("ignore").parquet(self._list)
-        last = self.current()
+        last = self.current_or_none()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [{**asdict(part), "without_suppliers": list(part.without_suppliers)} for part in parts]
         line = (last.number + 1 if last else 1, run, now, note, rows)
         self.spark.createDataFrame([line], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(self._list)
 
+    def replace(self, relation: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Replace one table as a whole and read it back; the others stay as they are."""
+        run = self.new_run()
+        df.write.partitionBy(*partition_by).parquet(f"{self.folder(run)}/{relation}")
+        current = self.current_or_none()
+        others = [part for part in (current.parts if current else ()) if part.relation != relation]
+        self.publish(run, [*others, self.part(run, relation, relation)], f"{relation} replaced")
+        return self.read(relation, df.schema)
+
     def return_to(self, run: str) -> None:
         """Publish the tables of an earlier run again, as that run stored them."""
         wanted = self.current(run)
@@ -153,8 +166,8 @@ class PublishedTables:
         """
         full, catalog = full_name(self.spark, table), self.spark.catalog
         if catalog.tableExists(full) and catalog.getTable(full).tableType != "VIEW":
-            kept = full[:-1] + f"_before_{uuid.uuid4().hex[:8]}`"
-            self.spark.sql(f"ALTER TABLE {full} RENAME TO {kept}")
+            database, name = full.split(".")[-2:]
+            self.spark.sql(f"ALTER TABLE {full} RENAME TO {database}.{name[:-1]}_before_{uuid.uuid4().hex[:8]}`")
         columns = ", ".join(f"`{column}`" for column in schema.fieldNames())
         parts = [part for part in self.current().parts if part.relation == relation]
         if any(part != Part(relation, part.path) for part in parts) or not parts:

@@ -97,7 +97,7 @@ def test_publish_replaces_and_prunes_by_version(spark, sf_dir, tmp_path):
     n_financial = first.filter(F.col("formula_version") == "FINANCIAL_V1").count()
     again = jobs.publish_fact(spark, sf_dir, target)
     assert again.count() == n
-    one = spark.read.parquet(target).filter(F.col("formula_version") == "FINANCIAL_V1")
+    one = PublishedTables(spark, target).read("net_margin_fact", first.schema).filter(F.col("formula_version") == "FINANCIAL_V1")
     assert "PartitionFilters: [isnotnull(formula_version" in physical_plan(one)
     assert one.count() == n_financial
 
@@ -176,4 +176,4 @@ def test_quarantines_are_stored_and_replaced(spark, sf_dir, tmp_path):
     for job in (jobs.orphan_quarantine, jobs.margin_quarantine):
         target = str(tmp_path / job.__name__)
         first = job(spark, sf_dir, target).count()
-        assert first == job(spark, sf_dir, target).count() == spark.read.parquet(target).count() > 0
+        assert first == job(spark, sf_dir, target).count() == PublishedTables(spark, target).read(job.__name__, job(spark, sf_dir, target).schema).count() > 0
