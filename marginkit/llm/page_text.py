@@ -43,7 +43,11 @@ RAW = frozenset("script style textarea title".split())
 #: Elements that an opening tag of the same group ends.
 _GROUPS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[/a-zA-Z!?][^<>]*\Z", re.DOTALL)
+# A quote opens a value only right after an equals sign; elsewhere it is a sign like others.
+_VALUE = r"\s*+(?:\"[^\"]*+\"|'[^']*+')?+"
+_TAG = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|={_VALUE})*+)>|<[!?][^>]*>|<[/a-zA-Z!?][^<>]*\Z", re.DOTALL
+)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _MARKED = re.compile(r"data-main=\"([01])\"")
 
@@ -138,9 +142,9 @@ def parse(html: str) -> Page:
 
 
 def looks(node: Node) -> list[str]:
-    """Features of a node by itself. Names count by their first letters, so that forms of one word agree."""
+    """Features of a node by itself. Names count without a plural ending."""
     size = "none" if not node.chars else "short" if node.chars < 60 else "long"
-    return [f"<{node.tag}>", f"text {size}", f"links {node.linked * 2 > node.chars}", *{name[:5] for name in node.names}]
+    return [f"<{node.tag}>", f"text {size}", f"links {node.linked * 2 > node.chars}", *{name.removesuffix("s") for name in node.names}]
 
 
 @dataclass(frozen=True)
@@ -150,9 +154,15 @@ class PageModel:
     weights: dict[str, tuple[float, ...]]
     ties: tuple[tuple[float, ...], ...]
 
+    def closest(self, feature: str) -> str:
+        """The feature, or the longest known name of five letters or more that it begins with."""
+        if feature in self.weights or feature.startswith("<"):
+            return feature
+        return next((feature[:n] for n in range(len(feature) - 1, 4, -1) if feature[:n] in self.weights), feature)
+
     def chances(self, node: Node) -> list[float]:
         """Chance of each label from the node's own features."""
-        known = [self.weights[x] for x in ("", *looks(node)) if x in self.weights]
+        known = [self.weights[x] for x in map(self.closest, ("", *looks(node))) if x in self.weights]
         return _shares([1 / (1 + math.exp(-max(-12.0, min(12.0, sum(w[label] for w in known))))) for label in LABELS])
 
     def marginals(self, nodes: list[Node]) -> list[float]:

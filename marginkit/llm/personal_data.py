@@ -26,6 +26,8 @@ KEEP_SCORE = 0.5
 CONTEXT_SCORE = 0.4
 #: Code points on each side of a span that are searched for context words.
 CONTEXT_CHARS = 40
+#: Spans that are placed together. A list grows by copying, so long ones are built from parts.
+PART = 128
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
@@ -76,6 +78,27 @@ class Kind:
     context: tuple[str, ...] = ()
 
 
+#: Characters of an account number by country, as the public registry of formats gives them.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in one piece or in groups of four, each ending where its country's format ends."""
+    forms = []
+    for length, countries in IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        last = rf"(?:\x20?[A-Z0-9]{{{rest}}})" if rest else ""
+        forms.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    listed = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    forms.append(rf"(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?")
+    return rf"\b(?:{'|'.join(forms)})\b"
+
+
 _LOCAL = "A-Za-z0-9._%+-"
 
 #: Kinds that count wherever their form and check hold.
@@ -88,20 +111,31 @@ BASE_KINDS = (
 
 #: Kinds that need a checksum or a telling word nearby.
 SCORED_KINDS = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", _iban, 0.8, ("iban", "account")),
+    Kind("iban", _iban_pattern(), _iban, 0.8, ("iban", "account")),
     Kind("secret", r"\b[0-9A-Fa-f]{32,64}\b", None, 0.2, ("token", "secret", "password", "api key", "apikey")),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", None, 0.2, ("ssn", "social security")),
 )
 
 
-def spans_of(text: Column, kind: Kind) -> Column:
-    """Kept spans of one kind in text order, in code points with exclusive ends.
+def _length(pairs: Column) -> Column:
+    """Code points that gaps and matches take together."""
+    return F.aggregate(pairs, F.lit(0), lambda sum_, pair: sum_ + pair["gap"] + F.length(pair["match"]))
 
-    Start positions come from the lengths of the matches and of the gaps between
-    them.
-    """
+
+def matches_of(text: Column, kind: Kind) -> Column:
+    """What a kind's pattern matches, each with the length of the text between it and the match before."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     gaps = F.transform(F.split(text, kind.pattern, -1), F.length)
+    pairs = F.arrays_zip(matches.alias("match"), F.slice(gaps, F.lit(1), F.size(matches)).alias("gap"))
+    return F.when(text.rlike(kind.pattern), pairs)
+
+
+def spans_of(text: Column, pairs: Column, kind: Kind) -> Column:
+    """Kept spans of one kind in text order, in code points with exclusive ends.
+
+    ``pairs`` is the stored column of the kind's matches. Start positions come from
+    the lengths of the matches and of the gaps between them.
+    """
     start = lambda acc, pair: acc["at"] + pair["gap"]
 
     def score(acc: Column, pair: Column) -> Column:
@@ -122,14 +156,27 @@ def spans_of(text: Column, kind: Kind) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.arrays_zip(matches.alias("match"), F.slice(gaps, F.lit(1), F.size(matches)).alias("gap"))
-    found = F.aggregate(
-        pairs,
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        step,
-        lambda acc: F.filter(acc["spans"], lambda s: s["score"] >= KEEP_SCORE),
+    last = F.greatest(F.size(pairs) - 1, F.lit(0))
+    parts = F.transform(F.sequence(F.lit(0), last, F.lit(PART)), lambda i: F.slice(pairs, i + 1, PART))
+    # The place where each part begins, and one more for the end.
+    begins = F.aggregate(
+        parts,
+        F.array(F.lit(0)),
+        lambda acc, part: F.concat(acc, F.array(F.element_at(acc, -1) + _length(part))),
+    )
+    found = F.flatten(
+        F.zip_with(
+            parts,
+            F.slice(begins, F.lit(1), F.size(parts)),
+            lambda part, begin: F.aggregate(
+                part,
+                F.struct(begin.alias("at"), F.array().cast(SPANS).alias("spans")),
+                step,
+                lambda acc: F.filter(acc["spans"], lambda s: s["score"] >= KEEP_SCORE),
+            ),
+        )
     )
-    return F.when(text.rlike(kind.pattern), found).otherwise(F.array().cast(SPANS))
+    return F.when(pairs.isNotNull(), found).otherwise(F.array().cast(SPANS))
 
 
 def find_spans(docs: DataFrame, kinds: tuple[Kind, ...] = BASE_KINDS + SCORED_KINDS) -> DataFrame:
@@ -139,7 +186,10 @@ def find_spans(docs: DataFrame, kinds: tuple[Kind, ...] = BASE_KINDS + SCORED_KI
     may overlap. Texts without personal data have an empty list.
     """
     rows = with_row(docs).withColumn("text", F.coalesce("row.text", F.lit("")))
-    return rows.withColumn("spans", F.concat(*[spans_of(F.col("text"), kind) for kind in kinds]))
+    # Matches are columns of their own, so that they are searched once and not for every part.
+    matched = rows.withColumns({f"{kind.name}_matches": matches_of(F.col("text"), kind) for kind in kinds})
+    spans = [spans_of(F.col("text"), F.col(f"{kind.name}_matches"), kind) for kind in kinds]
+    return matched.select("row", "text", F.concat(*spans).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -169,22 +219,38 @@ def redacted(docs: DataFrame) -> DataFrame:
     without spans, null ones included, stay as they are.
     """
 
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"])
-        longer = F.struct(
-            s["end"].alias("at"), F.concat(acc["out"], gap, F.lit("<"), F.upper(s["kind"]), F.lit(">")).alias("out")
-        )
-        inside = F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))
-        return F.when(s["start"] >= acc["at"], longer).otherwise(inside)
-
-    in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    clean = F.aggregate(
-        in_order,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        step,
-        lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))),
+    ends = lambda part: F.array_max(F.transform(part, lambda s: s["end"]))
+
+    def cleaned(part: Column, begin: Column) -> Column:
+        """The text from ``begin`` to the last end of these spans, without them."""
+
+        def step(acc: Column, s: Column, piece: Column) -> Column:
+            gap = F.substring(piece, acc["at"] - begin + 1, s["start"] - acc["at"])
+            longer = F.struct(
+                s["end"].alias("at"), F.concat(acc["out"], gap, F.lit("<"), F.upper(s["kind"]), F.lit(">")).alias("out")
+            )
+            inside = F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))
+            return F.when(s["start"] >= acc["at"], longer).otherwise(inside)
+
+        start = F.struct(begin.alias("at"), F.lit("").alias("out"))
+        # The piece of text is cut once, as the only item of an array.
+        piece = F.array(F.substring(F.col("text"), begin + 1, F.greatest(ends(part) - begin, F.lit(0))))
+        return F.transform(
+            piece, lambda cut: F.aggregate(part, start, lambda acc, s: step(acc, s, cut), lambda acc: acc["out"])
+        )[0]
+
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    found = find_spans(docs).withColumn("in_order", ordered)
+    last = F.greatest(F.size("in_order") - 1, F.lit(0))
+    parts = F.transform(F.sequence(F.lit(0), last, F.lit(PART)), lambda i: F.slice("in_order", i + 1, PART))
+    reached = F.aggregate(
+        parts, F.array(F.lit(0)), lambda acc, part: F.concat(acc, F.array(F.greatest(F.element_at(acc, -1), ends(part))))
     )
+    placed = found.withColumns({"parts": parts, "reached": reached})
+    begins = F.slice("reached", F.lit(1), F.size("parts"))
+    rest = F.substring(F.col("text"), F.element_at("reached", -1) + 1, F.length("text"))
+    clean = F.concat(F.array_join(F.zip_with("parts", begins, cleaned), ""), rest)
     text = F.when(F.size("spans") > 0, clean).otherwise(F.col("row.text"))
-    return find_spans(docs).select("row", text.alias("clean_text")).select(
+    return placed.select("row", text.alias("clean_text")).select(
         *[F.col("clean_text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
     )

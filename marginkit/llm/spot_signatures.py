@@ -6,8 +6,10 @@ The set of a text's chains is its fingerprint. It changes only where the text
 changes, so the overlap of two sets tells how much two texts share.
 
 The start of a text is an anchor too, so every text has at least one signature.
-In a text with hardly any of the common words, such as a table or another language,
-every word is an anchor, so that its whole content counts.
+Texts such as tables, or in other languages, hold hardly any of the common words. So
+the further a word is from the last common word, the likelier it starts a chain by
+itself, and before the first one every word does. A word's hash decides, and one
+changed word never changes more than the chains close to it.
 All of it is built-in functions on the text column.
 """
 
@@ -28,8 +30,8 @@ ANCHORS = (
     "al como con del el es las lo los más no para por se su una y"
 ).split()
 
-#: With fewer anchors than one in so many words, every word is an anchor.
-SPARSE = 20
+#: From so many words behind a common word on, every word starts a chain by itself.
+FAR = 16
 
 #: Rows of one block when neighbours in doc_id order are paired.
 BLOCK_ROWS = 4000
@@ -39,6 +41,7 @@ MAX_CUTS = 1000
 BROADCAST_BLOCKS = 2_000_000
 
 _MARK = "\u0001"
+_PART = "\u0002"
 
 
 def _words(text: Column) -> Column:
@@ -48,13 +51,23 @@ def _words(text: Column) -> Column:
 def _chained(words: str) -> Column:
     """Content words, each with the anchors just before it and a mark after every anchor.
 
-    Where anchors are sparse, each word has a mark before it.
+    Words that start a chain by themselves have a mark before them.
     """
-    marked = F.transform(words, lambda w: F.when(w.isin(*ANCHORS), F.concat(w, F.lit(_MARK))).otherwise(w))
+    marked = F.transform(
+        words, lambda w: F.when(w.isin(*ANCHORS), F.concat(F.lit(_PART), w, F.lit(_MARK))).otherwise(w)
+    )
+    # A run of common words stays with the content word after it, where a new part begins.
     joined = F.replace(F.array_join(marked, " "), F.lit(f"{_MARK} "), F.lit(_MARK))
-    anchors = F.size(F.filter(words, lambda w: w.isin(*ANCHORS)))
-    every = F.array_join(words, f" {_MARK}")
-    return F.split(F.concat(F.lit(_MARK), F.when(anchors * SPARSE < F.size(words), every).otherwise(joined)), " ")
+    parts = F.split(F.replace(joined, F.lit(_MARK + _PART), F.lit(_MARK)), f" ?{_PART}")
+
+    def started(part: Column, number: Column) -> Column:
+        far = lambda w, place: (number == 0) | (F.pmod(F.xxhash64(w), F.lit(FAR)) < place)
+        return F.transform(
+            F.split(part, " "), lambda w, place: F.when(far(w, place), F.concat(F.lit(_MARK), w)).otherwise(w)
+        )
+
+    # A text that begins with a common word, or has none at all, keeps an empty first part for its start.
+    return F.flatten(F.transform(parts, started))
 
 
 def _signatures(chained: str) -> Column:

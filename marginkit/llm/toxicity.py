@@ -30,9 +30,8 @@ from marginkit.llm.tables import checkpointed, on_batches, with_row
 FOLDS, HELD_OUT = 4, 2
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.3
-#: Sizes of the two models, which are sent to every task.
-MAX_TRIGRAMS = 100_000
-MAX_WORDS = 50_000
+#: Trigrams of Latin letters, which stand-in signs can lead to. The alphabet bounds their number.
+LATIN = r"^[\^a-z\x{DF}-\x{24F}]{2}[a-z\x{DF}-\x{24F}$]\z"
 #: Longest token that is read as one word. Longer ones are decoded in pieces of this
 #: length, of which each shares half with the next.
 MAX_TOKEN = 40
@@ -179,7 +178,7 @@ def character_model(docs: DataFrame) -> dict[str, float]:
             grams: Counter = Counter()
             for token, n in words.items():
                 word = _EDGES.sub("", token)
-                if word.isalpha() and len(word) <= MAX_TOKEN:
+                if word.isalpha():
                     padded = f"^^{word}$"
                     for i in range(len(padded) - 2):
                         grams[padded[i : i + 3]] += n
@@ -187,7 +186,7 @@ def character_model(docs: DataFrame) -> dict[str, float]:
                 yield pd.DataFrame({"gram": list(grams), "n": list(grams.values())})
 
     grams = docs.select("text").mapInPandas(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counts = {r.gram: r.n for r in grams.orderBy(F.desc("n"), "gram").limit(MAX_TRIGRAMS).collect()}
+    counts = {r.gram: r.n for r in grams.filter(F.col("gram").rlike(LATIN)).collect()}
     after: Counter = Counter()
     for gram, n in counts.items():
         after[gram[:2]] += n
@@ -248,8 +247,6 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Toxicit
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
         .filter((F.col("toxic") > 1) & (F.col("toxic") * (clean + toxic) > F.col("n") * toxic))
-        .orderBy(F.desc(F.col("toxic") / F.sqrt("n")), "word")
-        .limit(MAX_WORDS)
     )
     words = {r.word: (r.toxic, r.n - r.toxic) for r in counts.collect()}
     draft = ToxicityModel(letters, words, (clean, toxic), np.zeros(TOP_WORDS + 2))

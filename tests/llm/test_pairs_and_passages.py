@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marginkit.llm import decontamination, repeated_passages, simhash, spot_signatures
 
@@ -167,3 +168,16 @@ def test_the_whole_text_counts_without_common_words(spark):
     rows = spot_signatures.edit_report(table(spark, enumerate([*texts, "a1 b2 c3 d4", "a1 b2 c3 d5"]))).orderBy("doc_id").collect()
     assert len({r.fingerprint for r in rows}) == 5
     assert rows[0].near_next > 0.8 and rows[1].near_next < 0.1 and rows[3].near_next == 2 / 6
+
+
+def test_one_changed_word_keeps_texts_alike(spark):
+    # Made-up words with few or many of the common words among them.
+    for common in (0, 9, 10, 11, 60):
+        words = [f"word{i}" for i in range(200 - common)]
+        for i in range(common):
+            words.insert(i * 200 // common, "the")
+        pairs = [(" ".join(words), " ".join([*words[:at], "other", *words[at:]])) for at in range(0, 200, 23)]
+        signed = spot_signatures.with_signatures(
+            spark.createDataFrame(pairs, "a string, b string"), {"x": F.col("a"), "y": F.col("b")}
+        )
+        assert all(r.like > 0.9 for r in signed.select(spot_signatures.likeness(F.col("x"), F.col("y")).alias("like")).collect())

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
+import re
+
 import pytest
 
 from marginkit.llm import mixing, page_text, personal_data, text_quality, toxicity, url_filter
@@ -171,3 +175,57 @@ def test_main_text_of_common_layouts():
     model = page_text.train()
     for html, blocks in LAYOUTS.items():
         assert model.text(f"<html><body>{html}</body></html>") == "\n\n".join(blocks)
+
+
+def plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """The kinds that need no context, found by a scan with Python's own patterns."""
+    found = []
+
+    def keep(kind: str, pattern: str, valid) -> None:
+        found.extend((kind, m.start(), m.end()) for m in re.finditer(pattern, text) if valid(re.sub("[^0-9]", "", m[0]), m[0]))
+
+    def luhn(digits: str) -> bool:
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return 16 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    keep("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda digits, match: True)
+    keep("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda digits, match: all(int(x) <= 255 for x in match.split(".")))
+    keep("card", r"[0-9]([\x20-]?[0-9])+", lambda digits, match: luhn(digits))
+    keep("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda digits, match: 8 <= len(digits) <= 15)
+    return found
+
+
+def test_base_kinds_are_those_of_a_plain_scan(spark):
+    # Made-up fragments, thrown together so that numbers, signs and addresses touch each other.
+    pieces = ["4111 1111 1111 1111", "4111111111111111", "4242-4242-4242-4242", "+49 30 1234567", "+1(555)010-9999", "10.0.0.1", "256.1.1.1", "1.2.3.4.5.6.7.8", "a.b@c-d.org", "x@y", "@z.com", " ", " ", "-", ".", "7", "\U0001f600", "\n", "+"]
+    draw = random.Random(11)
+    texts = ["".join(draw.choice(pieces) for _ in range(draw.randrange(12))) for _ in range(1500)]
+    texts.append(" ".join(f"m{i}@example.org 10.0.{i % 300}.1" for i in range(700)))
+    rows = personal_data.span_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in rows:
+        expected = plain_spans(texts[row.doc_id])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), texts[row.doc_id]
+        assert row.n_email == sum(kind == "email" for kind, _, _ in expected)
+
+
+def test_an_account_number_ends_before_the_next_word(spark):
+    # Made-up sentences around the registry's example numbers.
+    texts = ["BE68539007547034 EUR", "to BE68 5390 0754 7034 EUR", "DE89370400440532013000 Bank", "BE68539007547035 EUR"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in personal_data.redacted(docs).orderBy("doc_id").collect()] == ["<IBAN> EUR", "to <IBAN> EUR", "<IBAN> Bank", texts[3]]
+
+
+def test_many_spans_are_all_redacted(spark):
+    text = " ".join(f"m{i}@example.org x" for i in range(1000))
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert personal_data.redacted(docs).first().text == " ".join(["<EMAIL> x"] * 1000)
+
+
+def test_quotes_in_tags_hide_no_text():
+    # Made-up pages with stray quotes and apostrophes in their tags.
+    body = "This paragraph is long enough to be read as part of the main text, isn't it?"
+    model = page_text.train()
+    for tag in ("<p title='it's here'>", '<p class="a"">', "<p data-x = 'a>b'>", "<p title=\"never closed>", "<p it's>", "<p a=b' c=\"d\">"):
+        html = f"<html><body><article><p>{body}</p>{tag}{body}</p><p>{body} It's the end.</p></article></body></html>"
+        assert model.text(html) == f"{body}\n\n{body}\n\n{body} It's the end.", tag
