@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Session setting bounding the rows of a lookup that may be broadcast.
-BROADCAST_ROWS_CONF = "marginkit.broadcast.maxRows"
+BROADCAST_ROWS_CONF = "spark.marginkit.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 # A row counts once more for each so many bytes of text, so wide rows reach the bound earlier.
 ROW_BYTES = 256

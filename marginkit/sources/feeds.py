@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from marginkit.schemas import FEED_NAMES, raw_schema, sales_required_columns
 
 # Session setting that names how many partitions the landed sales are dealt to.
-SALES_PARTITIONS_CONF = "marginkit.sales.partitions"
+SALES_PARTITIONS_CONF = "spark.marginkit.sales.partitions"
 
 
 class RawFeeds:
@@ -68,7 +68,7 @@ def read_feeds(spark: SparkSession, directory: str, sales_partitions: int | None
 
     A sales feed landed as one file with one row group is scanned in a single task,
     and every narrow step after it would run there too. For such a feed name the
-    number of partitions to deal it to, here or in ``marginkit.sales.partitions``.
+    number of partitions to deal it to, here or in ``spark.marginkit.sales.partitions``.
     Otherwise it is read as it landed, without a shuffle.
     """
     feeds = {name: partial(read_feed, spark, directory, name) for name in FEED_NAMES}
