@@ -29,17 +29,27 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-def row_counts(lookups: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several lookups in one Spark job; wide rows count more than once."""
-    if not lookups:
-        return {}
+def row_counts(
+    lookups: Mapping[str, DataFrame], per_key: Mapping[str, tuple[DataFrame, str]] | None = None
+) -> dict[str, int]:
+    """Row counts of several lookups in one Spark job; wide rows count more than once.
+
+    ``per_key`` asks for the rows of the most frequent key: name to (lookup, key column).
+    """
 
     def counted(name: str, df: DataFrame) -> DataFrame:
         width = F.octet_length(F.concat_ws("", *[F.col(c).cast("string") for c in df.columns]))
         rows = F.coalesce(F.sum(1 + F.floor(width / ROW_BYTES)), F.lit(0))
         return df.agg(rows.alias("n")).select(F.lit(name).alias("lookup"), "n")
 
+    def longest(name: str, df: DataFrame, key: str) -> DataFrame:
+        most = df.groupBy(key).count().agg(F.coalesce(F.max("count"), F.lit(0)).alias("n"))
+        return most.select(F.lit(name).alias("lookup"), "n")
+
     parts = [counted(name, df) for name, df in lookups.items()]
+    parts += [longest(name, df, key) for name, (df, key) in (per_key or {}).items()]
+    if not parts:
+        return {}
     rows = reduce(DataFrame.unionByName, parts).collect()
     return {r["lookup"]: int(r["n"]) for r in rows}
 
@@ -103,16 +113,64 @@ def band_join(
     return left.join(bands, cond & value.between(low, high), "left")
 
 
+def nearest(df: DataFrame, key: str, date: str, value: str, out: str, later: bool = False) -> DataFrame:
+    """Add ``out``: the non-null ``value`` of the key's closest earlier (or later) date.
+
+    Rows are ordered within one key and calendar year, and one row for each year
+    hands its value on to the next years. So a task never holds more than a year
+    of one key's dates, however long its history is. Dates are unique within a
+    key; rows without a key or a date get NULL.
+    """
+    # The year's own value that a reader in another year would meet first.
+    handed_on = F.min_by if later else F.max_by
+    in_order = (lambda c: F.col(c).desc()) if later else (lambda c: F.col(c).asc())
+    before = (Window.unboundedPreceding, -1)
+    dated = df.withColumn("_year", F.year(date))
+    within = Window.partitionBy(key, "_year").orderBy(in_order(date)).rowsBetween(*before)
+    across = Window.partitionBy("_key").orderBy(in_order("_of")).rowsBetween(*before)
+    years = (
+        dated.filter(F.col(key).isNotNull() & F.col("_year").isNotNull())
+        .groupBy(F.col(key).alias("_key"), F.col("_year").alias("_of"))
+        .agg(handed_on(value, F.when(F.col(value).isNotNull(), F.col(date))).alias("_own"))
+        .select("_key", "_of", F.last("_own", ignorenulls=True).over(across).alias("_handed"))
+    )
+    known = F.col(key).isNotNull() & F.col(date).isNotNull()
+    return (
+        dated.withColumn("_near", F.when(known, F.last(value, ignorenulls=True).over(within)))
+        .join(years, (F.col(key) == F.col("_key")) & (F.col("_year") == F.col("_of")), "left")
+        .withColumn(out, F.coalesce("_near", "_handed"))
+        .drop("_year", "_near", "_key", "_of", "_handed")
+    )
+
+
 def to_periods(df: DataFrame, key: str, start: str, end: str = "valid_to") -> DataFrame:
     """Turn change dates into half-open periods [start, end).
 
     ``end`` is the next later start of the same key, NULL for the latest one
     and for a row without a start date. Equal neighbouring values are not
-    merged. The window sorts within each key only, after one shuffle by key.
+    merged. Starts are unique within a key.
+    """
+    return nearest(df, key, start, start, end, later=True)
+
+
+def values_by_day(days: DataFrame, changes: DataFrame, key: str, day: str, start: str, value: str) -> DataFrame:
+    """The ``value`` in force on each day of ``days``: one row for each key and day.
+
+    ``days`` holds ``key`` and ``day``, repeats included; ``changes`` holds ``key``,
+    ``start`` and ``value``. Both are merged in date order and the last change is
+    carried on, also where it sets the value to NULL. The work is the same for a key
+    with a few changes and for one with thousands.
     """
-    w = Window.partitionBy(key).orderBy(F.col(start).asc_nulls_last())
-    nxt = F.lead(F.col(start)).over(w)
-    return df.withColumn(end, F.when(F.col(start).isNotNull(), nxt).cast("date"))
+    change = F.struct(F.col(value))
+    asked = days.select(key, day, F.lit(None).cast(changes.select(change.alias("c")).schema["c"].dataType).alias("_change"))
+    merged = (
+        asked.unionByName(changes.select(key, F.col(start).alias(day), change.alias("_change")))
+        .filter(F.col(key).isNotNull() & F.col(day).isNotNull())
+        .groupBy(key, day)
+        .agg(F.max("_change").alias("_change"))
+    )
+    carried = nearest(merged, key, day, "_change", "_earlier")
+    return carried.select(key, day, F.coalesce("_change", "_earlier")[value].alias(value))
 
 
 def asof_join(
@@ -128,7 +186,8 @@ def asof_join(
 
     A period [start, end) is in force when start <= at and (at < end or end is
     NULL). Periods of a key do not overlap, so each line matches at most one;
-    NULL keys, NULL dates and periods without a start match nothing.
+    NULL keys, NULL dates and periods without a start match nothing. Each line is
+    tested against all periods of its key, so use ``values_by_day`` for long histories.
     """
     cond = (left_key == period_key) & (start <= at) & (end.isNull() | (at < end))
     return left.join(periods, cond, "left")

@@ -34,6 +34,7 @@ from marginkit.operators.lookups import (
     sized,
     spread_nulls,
     to_periods,
+    values_by_day,
 )
 from marginkit.policy import COMMERCIAL, DEFAULT_POLICY, FINANCIAL, FORMULA_VERSIONS, Policy
 from marginkit.schemas import ENRICHED_COLUMNS, LINE_IDENTITY, MEASURE_COLUMNS
@@ -97,6 +98,12 @@ RELATION_NAMES: tuple[str, ...] = (
 )
 
 
+# Name under which the longest price history of a part stands beside the lookup sizes.
+LONGEST_HISTORY = "price_periods of one part"
+# With more price changes for one part than this, prices are looked up by day.
+LONG_HISTORY = 200
+
+
 class NetMarginBuild:
     """All relations of one build over a set of feeds under one policy."""
 
@@ -106,6 +113,7 @@ class NetMarginBuild:
         policy: Policy = DEFAULT_POLICY,
         broadcast_rows: int | None = None,
         lookup_rows: dict[str, int] | None = None,
+        long_history: int = LONG_HISTORY,
     ) -> None:
         self.feeds = feeds
         self.policy = policy
@@ -113,6 +121,7 @@ class NetMarginBuild:
         self.broadcast_rows = (
             broadcast_rows if broadcast_rows is not None else broadcast_row_limit(self.spark)
         )
+        self.long_history = long_history
         self._lookup_rows: dict[str, int] = dict(lookup_rows or {})
 
     # -- lookup sizing -------------------------------------------------------
@@ -130,17 +139,21 @@ class NetMarginBuild:
     def lookup_size(self, name: str) -> int:
         """Row count of one lookup, counted on first use."""
         if name not in self._lookup_rows:
-            self._lookup_rows.update(row_counts({name: getattr(self, name)}))
+            self._count_lookups([name])
         return self._lookup_rows[name]
 
+    def _count_lookups(self, names: list[str]) -> None:
+        """Count lookups in one job; of the prices, also the longest history of a part."""
+        history = {LONGEST_HISTORY: (self.dedup_list_prices, "mspn")} if "price_periods" in names else {}
+        self._lookup_rows.update(row_counts({name: getattr(self, name) for name in names}, history))
+
     def lookup_rows(self) -> dict[str, int]:
         """Row counts of the lookups sized so far."""
         return dict(self._lookup_rows)
 
     def size_lookups(self) -> dict[str, int]:
         """Count the lookups not counted yet, all in one job."""
-        missing = {name: getattr(self, name) for name in _LOOKUPS if name not in self._lookup_rows}
-        self._lookup_rows.update(row_counts(missing))
+        self._count_lookups([name for name in _LOOKUPS if name not in self._lookup_rows])
         return self.lookup_rows()
 
     def lookup_relations(self) -> dict[str, DataFrame]:
@@ -154,7 +167,8 @@ class NetMarginBuild:
         possibly persisted) once, not once per batch.
         """
         other = NetMarginBuild(
-            self.feeds.with_sales(sales), self.policy, self.broadcast_rows, self._lookup_rows
+            self.feeds.with_sales(sales), self.policy, self.broadcast_rows, self._lookup_rows,
+            self.long_history,
         )
         for name in _LOOKUPS:
             if name in self.__dict__:
@@ -346,6 +360,10 @@ class NetMarginBuild:
         )
 
     def _priced(self, lines: DataFrame) -> DataFrame:
+        """Lines with the list price of their order date."""
+        self.lookup_size("price_periods")
+        if self._lookup_rows.get(LONGEST_HISTORY, 0) > self.long_history:
+            return self._priced_by_day(lines)
         periods = self._lookup(
             "price_periods",
             self.price_periods.select(
@@ -366,6 +384,16 @@ class NetMarginBuild:
         )
         return joined.drop("_p_mspn", "_p_from", "_p_to")
 
+    def _priced_by_day(self, lines: DataFrame) -> DataFrame:
+        """The same through one price for each part and order date, for long price histories."""
+        days = self.stage_sales.select("mspn", "order_date")
+        prices = values_by_day(
+            days, self.dedup_list_prices, "mspn", "order_date", "effective_from", "list_price"
+        ).select(F.col("mspn").alias("_p_mspn"), F.col("order_date").alias("_p_day"), "list_price")
+        part = spread_nulls(F.col("mspn"), ["order_number", "invoice_number", "article_id"])
+        pairs = [(part, F.col("_p_mspn")), (F.col("order_date"), F.col("_p_day"))]
+        return dictionary_join(lines, prices, pairs).drop("_p_mspn", "_p_day")
+
     @cached_property
     def asof_list_price(self) -> DataFrame:
         return self._priced(self.shipping_costs).select(
