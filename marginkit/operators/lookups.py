@@ -29,29 +29,26 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-def row_counts(
-    lookups: Mapping[str, DataFrame], per_key: Mapping[str, tuple[DataFrame, str]] | None = None
-) -> dict[str, int]:
-    """Row counts of several lookups in one Spark job; wide rows count more than once.
+def row_counts(lookups: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several lookups in one Spark job; wide rows count more than once."""
+    return {name: size for name, (size, _) in key_counts(lookups, {}).items()}
 
-    ``per_key`` asks for the rows of the most frequent key: name to (lookup, key column).
-    """
+
+def key_counts(lookups: Mapping[str, DataFrame], keys: Mapping[str, str]) -> dict[str, tuple[int, int]]:
+    """The same counts, each with the rows of the most frequent key where ``keys`` names its column."""
+    if not lookups:
+        return {}
 
     def counted(name: str, df: DataFrame) -> DataFrame:
         width = F.octet_length(F.concat_ws("", *[F.col(c).cast("string") for c in df.columns]))
-        rows = F.coalesce(F.sum(1 + F.floor(width / ROW_BYTES)), F.lit(0))
-        return df.agg(rows.alias("n")).select(F.lit(name).alias("lookup"), "n")
-
-    def longest(name: str, df: DataFrame, key: str) -> DataFrame:
-        most = df.groupBy(key).count().agg(F.coalesce(F.max("count"), F.lit(0)).alias("n"))
-        return most.select(F.lit(name).alias("lookup"), "n")
+        weight = F.sum(1 + F.floor(width / ROW_BYTES)).alias("n")
+        by_key = df.groupBy(keys[name]) if name in keys else df.groupBy()
+        total = by_key.agg(weight, F.count("*").alias("rows")).agg(F.sum("n").alias("n"), F.max("rows").alias("longest"))
+        return total.select(F.lit(name).alias("lookup"), F.coalesce("n", F.lit(0)).alias("n"), "longest")
 
     parts = [counted(name, df) for name, df in lookups.items()]
-    parts += [longest(name, df, key) for name, (df, key) in (per_key or {}).items()]
-    if not parts:
-        return {}
     rows = reduce(DataFrame.unionByName, parts).collect()
-    return {r["lookup"]: int(r["n"]) for r in rows}
+    return {r["lookup"]: (int(r["n"]), int(r["longest"] or 0)) for r in rows}
 
 
 def sized(df: DataFrame, rows: int | None, limit: int) -> DataFrame:

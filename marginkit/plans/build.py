@@ -30,7 +30,7 @@ from marginkit.operators.lookups import (
     broadcast_row_limit,
     collapse_max,
     dictionary_join,
-    row_counts,
+    key_counts,
     sized,
     spread_nulls,
     to_periods,
@@ -144,8 +144,12 @@ class NetMarginBuild:
 
     def _count_lookups(self, names: list[str]) -> None:
         """Count lookups in one job; of the prices, also the longest history of a part."""
-        history = {LONGEST_HISTORY: (self.dedup_list_prices, "mspn")} if "price_periods" in names else {}
-        self._lookup_rows.update(row_counts({name: getattr(self, name) for name in names}, history))
+        # Periods are as many as the price changes that they come from.
+        counted = {n: self.dedup_list_prices if n == "price_periods" else getattr(self, n) for n in names}
+        for name, (size, longest) in key_counts(counted, {"price_periods": "mspn"}).items():
+            self._lookup_rows[name] = size
+            if name == "price_periods":
+                self._lookup_rows[LONGEST_HISTORY] = longest
 
     def lookup_rows(self) -> dict[str, int]:
         """Row counts of the lookups sized so far."""
