@@ -60,6 +60,21 @@ def targets_by_resharing(sizes: dict, weights: dict) -> dict:
         capped |= over
 
 
+def test_longer_documents_are_drawn_more_often_as_planned(spark):
+    docs = spark.createDataFrame(
+        [(i, "w " * (4 if i % 2 else 64), "b" if i < 400 else "a") for i in range(600)], "doc_id long, text string, source string"
+    ).cache()
+    runs, drawn = 12, {4: 0, 64: 0}
+    for seed in range(runs):
+        for r in mixing.mix(docs, weights=(1, 1), seed=seed).filter("row.source = 'b'").collect():
+            drawn[r["size"]] += r["copies"]
+    plan = {r["length_class"]: r for r in mixing.plan_mix(docs, weights=(1, 1)).filter("source = 'b'").collect()}
+    wanted = {4: plan[3]["copies"] + plan[3]["p"], 64: plan[7]["copies"] + plan[7]["p"]}
+    assert wanted[64] == pytest.approx(wanted[4] * mixing.LENGTH_GAIN**4) and wanted[64] < 1
+    for size, times in wanted.items():
+        assert drawn[size] / (200 * runs) == pytest.approx(times, abs=0.05)
+
+
 def test_mix_meets_the_targets_of_each_source(spark):
     sources = {"a": 20, "b": 400, "c": 900, "d": 10, None: 50}
     rows = [(n, " ".join(["w"] * (1 + n % 7)), s) for n, s in enumerate(s for s, k in sources.items() for _ in range(k))]
