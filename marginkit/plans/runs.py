@@ -288,6 +288,27 @@ def restatement(feeds: RawFeeds, at: dt.datetime | str, policy: Policy = DEFAULT
     )
 
 
+# -- batches added to stored tables -----------------------------------------------
+
+
+def add_batch(build: NetMarginBuild, store: str, column: str, batch: str | int) -> None:
+    """Add the fact and quarantine rows of a build to the tables under ``store``, in one pass over its sales.
+
+    The rows go to partitions of their own, named by ``column`` and ``batch``. Adding a
+    batch again replaces its rows.
+    """
+    # Without the count between them, Spark would work out all measures once more for the filter.
+    rows = build.outcomes.observe(Observation(), F.count(F.lit(1)).alias("rows"))
+    stamped = rows.filter(F.col("relation").isNotNull()).select(*LINE_COLUMNS, "relation", F.lit(batch).alias(column))
+    replace_partitions(stamped, store, ("relation", column))
+
+
+def read_batches(spark: SparkSession, store: str, relation: str, schema: T.StructType) -> DataFrame:
+    """All batches of one stored table in the given columns; empty if no batch had a row for it."""
+    rows = read_table_if_present(spark, f"{store}/relation={relation}", schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())
+
+
 # -- incremental refresh --------------------------------------------------------
 
 

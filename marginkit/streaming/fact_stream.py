@@ -2,8 +2,8 @@
 
 The sales feed is read as a file stream; the seven lookups are static. A fact
 row depends only on its own sales row and the lookups, so each micro-batch is
-built on its own. Lookups are derived and size-checked once, persisted, and
-shared by every batch.
+built on its own, in one pass over its rows. Lookups are derived and size-checked
+once, persisted, and shared by every batch.
 
 Exactly once: every batch writes its rows into a ``batch_id`` partition with
 dynamic partition overwrite. If a batch is replayed after a failure (the
@@ -17,18 +17,16 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marginkit.plans.build import NetMarginBuild
+from marginkit.plans.runs import add_batch, read_batches
 from marginkit.policy import DEFAULT_POLICY, Policy
 from marginkit.schemas import raw_schema
 from marginkit.sources.feeds import RawFeeds
-from marginkit.sources.storage import read_table, read_table_if_present, replace_partitions
 
 BATCH_COLUMN = "batch_id"
-STREAM_TABLES = ("net_margin_fact", "orphan_quarantine", "margin_quarantine")
 
 
 def landed_sales_stream(
@@ -57,22 +55,7 @@ class FactStream:
 
 def _writer(template: NetMarginBuild, sink_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            build = template.with_sales(batch)
-            outputs = {
-                "net_margin_fact": build.net_margin_fact,
-                "orphan_quarantine": build.orphan_quarantine,
-                "margin_quarantine": build.margin_quarantine,
-            }
-            for name, df in outputs.items():
-                replace_partitions(
-                    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")),
-                    f"{sink_dir}/{name}",
-                    (BATCH_COLUMN,),
-                )
-        finally:
-            batch.unpersist()
+        add_batch(template.with_sales(batch), sink_dir, BATCH_COLUMN, batch_id)
 
     return write_batch
 
@@ -106,18 +89,11 @@ def start_fact_stream(
     return FactStream(writer.start(), sink_dir, persisted)
 
 
-def read_stream_table(
-    spark: SparkSession, sink_dir: str, name: str, columns: list[str] | None = None
-) -> DataFrame | None:
+def read_stream_table(spark: SparkSession, sink_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """What the stream has written to one of its tables so far (without batch ids)."""
-    df = read_table_if_present(spark, f"{sink_dir}/{name}")
-    if df is None:
-        return None
-    df = df.drop(BATCH_COLUMN)
-    return df.select(*columns) if columns else df
+    return read_batches(spark, sink_dir, name, schema)
 
 
 def read_stream_fact(spark: SparkSession, sink_dir: str, schema: T.StructType) -> DataFrame:
     """The fact rows the stream has appended so far, in the fact's declared columns."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return read_table(spark, f"{sink_dir}/net_margin_fact", full).select(*schema.fieldNames())
+    return read_stream_table(spark, sink_dir, "net_margin_fact", schema)

@@ -17,6 +17,7 @@ from marginkit.plans.build import NetMarginBuild
 from marginkit.schemas import raw_schema
 from marginkit.sources.feeds import MissingColumnsError, conform_sales_table, load_csv_feed, read_feeds
 from marginkit.sources.published import PublishedTables
+from marginkit.streaming.fact_stream import landed_sales_stream, read_stream_table, start_fact_stream
 from tests.compare import spark_rows
 from tests.feeds_builder import D, make_feeds, sale
 
@@ -117,6 +118,19 @@ def test_refresh_adds_only_new_rows_and_is_idempotent(spark, sf_dir, tmp_path):
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
 
 
+def test_the_stream_keeps_the_fact_and_both_quarantines(spark, sf_dir, tmp_path):
+    feeds, places = read_feeds(spark, sf_dir), [str(tmp_path / name) for name in ("landing", "sink", "checkpoint")]
+    build = NetMarginBuild(feeds)
+    for part in feeds.raw_sales.randomSplit([1.0, 1.0], seed=1):
+        part.write.mode("append").parquet(places[0])
+        running = start_fact_stream(feeds, landed_sales_stream(spark, places[0]), *places[1:], available_now=True)
+        running.query.awaitTermination()
+        running.stop()
+    for table in ("net_margin_fact", "orphan_quarantine", "margin_quarantine"):
+        built = build.relation(table)
+        assert Counter(spark_rows(read_stream_table(spark, places[1], table, built.schema))) == Counter(spark_rows(built))
+
+
 def test_full_build_publishes_fact_quarantines_and_checks(spark, sf_dir, tmp_path):
     root = str(tmp_path / "build")
     result = runs.run_full_build(read_feeds(spark, sf_dir), root)
