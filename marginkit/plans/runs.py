@@ -24,7 +24,7 @@ from marginkit.policy import DEFAULT_POLICY, NO_MATCH, Policy
 from marginkit.schemas import FACT_COLUMNS, LOADED_AT, MARGIN_QUARANTINE_COLUMNS, ORPHAN_COLUMNS, raw_schema
 from marginkit.sources.feeds import RawFeeds
 from marginkit.sources.published import MONTH, Part, PublishedTables
-from marginkit.sources.storage import read_table, read_table_if_present, replace_partitions
+from marginkit.sources.storage import read_table_if_present, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -358,12 +358,7 @@ def refresh_fact(
         return RefreshResult(previous, previous, None, build.net_margin_fact.schema)
     batch = _batch_name(previous)
     build.size_lookups()
-    stamp = F.lit(batch).alias(BATCH_COLUMN)
-    replace_partitions(
-        build.net_margin_fact.select("*", stamp), f"{store}/{FACT_TABLE}", (BATCH_COLUMN, "formula_version")
-    )
-    replace_partitions(build.orphan_quarantine.select("*", stamp), f"{store}/{ORPHAN_TABLE}", (BATCH_COLUMN,))
-    replace_partitions(build.margin_quarantine.select("*", stamp), f"{store}/{MARGIN_TABLE}", (BATCH_COLUMN,))
+    add_batch(build, f"{store}/{LINES}", BATCH_COLUMN, batch)
     mark = spark.createDataFrame([(newest,)], "high_water_mark timestamp_ntz")
     # Marks are added, never replaced, so an interrupted write leaves the last one in place.
     mark.write.mode("append").parquet(f"{store}/{HIGH_WATER_MARK}")
@@ -372,5 +367,4 @@ def refresh_fact(
 
 def read_stored_fact(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
     """The stored fact (all batches) in its declared columns."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
-    return read_table(spark, f"{store}/{FACT_TABLE}", full).select(*schema.fieldNames())
+    return read_batches(spark, f"{store}/{LINES}", FACT_TABLE, schema)

@@ -118,6 +118,19 @@ def test_refresh_adds_only_new_rows_and_is_idempotent(spark, sf_dir, tmp_path):
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
 
 
+def test_a_refresh_reads_the_new_sales_twice(spark, sf_dir, tmp_path):
+    tasks = spark.sparkContext.accumulator(0)
+    feeds = read_feeds(spark, sf_dir)
+
+    def counted(batches):
+        tasks.add(1)
+        yield from batches
+
+    sales = feeds.raw_sales.coalesce(1).mapInArrow(counted, feeds.raw_sales.schema)
+    runs.refresh_fact(feeds.with_sales(sales), str(tmp_path / "store"))
+    assert tasks.value == 2
+
+
 def test_the_stream_keeps_the_fact_and_both_quarantines(spark, sf_dir, tmp_path):
     feeds, places = read_feeds(spark, sf_dir), [str(tmp_path / name) for name in ("landing", "sink", "checkpoint")]
     build = NetMarginBuild(feeds)
