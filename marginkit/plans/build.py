@@ -100,6 +100,8 @@ RELATION_NAMES: tuple[str, ...] = (
 
 # Name under which the longest price history of a part stands beside the lookup sizes.
 LONGEST_HISTORY = "price_periods of one part"
+# The list prices that can enter a rebate; they depend on the sales.
+REBATE_PRICES = "rebate_prices"
 # With more price changes for one part than this, prices are looked up by day.
 LONG_HISTORY = 200
 
@@ -170,9 +172,9 @@ class NetMarginBuild:
         Used for landed batches and replays: the lookups are derived (and
         possibly persisted) once, not once per batch.
         """
+        rows = {name: size for name, size in self._lookup_rows.items() if name != REBATE_PRICES}
         other = NetMarginBuild(
-            self.feeds.with_sales(sales), self.policy, self.broadcast_rows, self._lookup_rows,
-            self.long_history,
+            self.feeds.with_sales(sales), self.policy, self.broadcast_rows, rows, self.long_history
         )
         for name in _LOOKUPS:
             if name in self.__dict__:
@@ -363,14 +365,50 @@ class NetMarginBuild:
             "mspn", "effective_from", "list_price", "valid_to"
         )
 
-    def _priced(self, lines: DataFrame) -> DataFrame:
-        """Lines with the list price of their order date."""
-        self.lookup_size("price_periods")
+    @cached_property
+    def rebate_prices(self) -> DataFrame:
+        """The price periods that can enter a rebate of an in-scope line.
+
+        Few lines fall into an agreement that pays a rate. For each part, only the periods
+        between the first and the last order of such lines are kept.
+        """
+        rates = self.rebate_dictionary.filter(
+            (F.col("max_rebate_pct") > 0)
+            & F.col("rebate_status").isin(list(self.policy.rebate_valid_statuses))
+        ).select(F.col("reference_id").alias("_reference_id"), "rebate_start_date", "rebate_end_date")
+        lines = self.scope_sales.filter(F.col("mspn").isNotNull()).select(
+            "reference_id", "mspn", "order_date", F.col(self.policy.rebate_date_field).alias("_on")
+        )
+        paid = (F.col("reference_id") == F.col("_reference_id")) & F.col("_on").between(
+            F.col("rebate_start_date"), F.col("rebate_end_date")
+        )
+        ordered = (
+            lines.join(self._lookup("rebate_dictionary", rates), paid, "left_semi")
+            .groupBy(F.col("mspn").alias("_mspn"))
+            .agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+        )
+        in_force = (F.col("effective_from") <= F.col("_last")) & (
+            F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_first"))
+        )
+        known = self.price_periods.filter(F.col("list_price").isNotNull())
+        return known.join(ordered, (F.col("mspn") == F.col("_mspn")) & in_force, "left_semi")
+
+    def _priced(self, lines: DataFrame, for_rebates: bool = False) -> DataFrame:
+        """Lines with the list price of their order date.
+
+        With ``for_rebates``, lines that earn no rate may lack it. When there are too many
+        prices to broadcast, only those that rebates need are looked up, so that the lines
+        need no shuffle.
+        """
+        name = "price_periods"
+        too_many = self.lookup_size(name) > self.broadcast_rows
         if self._lookup_rows.get(LONGEST_HISTORY, 0) > self.long_history:
             return self._priced_by_day(lines)
+        if for_rebates and too_many:
+            name = REBATE_PRICES
         periods = self._lookup(
-            "price_periods",
-            self.price_periods.select(
+            name,
+            getattr(self, name).select(
                 F.col("mspn").alias("_p_mspn"),
                 F.col("effective_from").alias("_p_from"),
                 F.col("valid_to").alias("_p_to"),
@@ -380,7 +418,7 @@ class NetMarginBuild:
         joined = asof_join(
             lines,
             periods,
-            self._line_key("price_periods", F.col("mspn")),
+            self._line_key(name, F.col("mspn")),
             F.col("_p_mspn"),
             F.col("order_date"),
             F.col("_p_from"),
@@ -512,7 +550,7 @@ class NetMarginBuild:
         agreements. The result equals ``commercial_rows`` union ``financial_rows``
         as a bag, without reading the sales twice.
         """
-        versions = self._priced(self.costed).withColumn(
+        versions = self._priced(self.costed, for_rebates=True).withColumn(
             "_is_financial", F.explode(F.array(F.lit(False), F.lit(True)))
         )
         reference = F.when(F.col("_is_financial"), F.col("reference_id"))
@@ -534,7 +572,8 @@ class NetMarginBuild:
         names the table that takes the row; it is NULL for a version out of bounds.
         """
         supplier = F.when(~routing.is_orphan(), F.col("clean_supplier"))
-        lines = self._priced(measures.add_measures(self._enriched(self.resolve_warehouse, supplier)))
+        costed = measures.add_measures(self._enriched(self.resolve_warehouse, supplier))
+        lines = self._priced(costed, for_rebates=True)
         lines = lines.withColumn("quarantine_reason", routing.quarantine_reason("net_margin_pct", self.policy))
         held = F.col("quarantine_reason").isNotNull() & ~routing.is_delivery()
         versions = [F.lit(COMMERCIAL), F.lit(FINANCIAL)]

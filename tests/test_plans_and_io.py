@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from marginkit.plans import jobs, runs
 from marginkit.plans.build import NetMarginBuild
+from marginkit.policy import DEFAULT_POLICY
 from marginkit.schemas import raw_schema
 from marginkit.sources.feeds import MissingColumnsError, conform_sales_table, load_csv_feed, read_feeds
 from marginkit.sources.published import PublishedTables
@@ -53,6 +54,23 @@ def test_lookups_are_broadcast_only_below_the_checked_bound(spark, sf_dir):
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
 
 
+@pytest.mark.parametrize("policy", [DEFAULT_POLICY, jobs.OVERRIDE_POLICY])
+def test_lines_are_not_shuffled_for_prices_that_no_rebate_needs(spark, sf_dir, policy):
+    feeds = read_feeds(spark, sf_dir)
+    plain = NetMarginBuild(feeds, policy)
+    bounded = NetMarginBuild(feeds, policy, broadcast_rows=plain.lookup_size("price_periods") - 1, lookup_rows={"dedup_shipping_fees": 1})
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        price_joins = [node for node in physical_plan(bounded.net_margin_fact).split("\n\n") if "_p_mspn" in node and "Left keys" in node]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert price_joins and all("BroadcastHashJoin" in node for node in price_joins)
+    fact = Counter(spark_rows(plain.net_margin_fact))
+    assert Counter(spark_rows(bounded.net_margin_fact)) == fact
+    assert any(row["rebate_amount"] for row in plain.net_margin_fact.select("rebate_amount").collect())
+
+
 def test_sales_table_contract(spark, sf_dir):
     raw = spark.read.parquet(os.path.join(sf_dir, "raw_sales.parquet"))
     conformed = conform_sales_table(raw)
