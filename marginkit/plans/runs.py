@@ -24,7 +24,7 @@ from marginkit.policy import DEFAULT_POLICY, NO_MATCH, Policy
 from marginkit.schemas import FACT_COLUMNS, LOADED_AT, MARGIN_QUARANTINE_COLUMNS, ORPHAN_COLUMNS, raw_schema
 from marginkit.sources.feeds import RawFeeds
 from marginkit.sources.published import MONTH, Part, PublishedTables
-from marginkit.sources.storage import read_table_if_present, replace_partitions
+from marginkit.sources.storage import read_table_if_present, replace_partitions, unsorted_partitions
 
 log = logging.getLogger(__name__)
 
@@ -106,12 +106,11 @@ def write_lines(build: NetMarginBuild, tables: PublishedTables, run: str) -> tup
     broken = [quality.violations(check).alias(f"n{i}") for i, check in enumerate(checks)]
     sizes = [F.count_if(F.col("relation") == table).alias(table) for table in LINE_TABLES]
     rows = build.outcomes.observe(seen, *broken, *sizes)
-    (
-        rows.filter(F.col("relation").isNotNull())
-        .select(*LINE_COLUMNS, "relation", F.trunc("invoice_date", "month").alias(MONTH))
-        .write.partitionBy(*LINE_PARTITIONS)
-        .parquet(f"{tables.folder(run)}/{LINES}")
+    kept = rows.filter(F.col("relation").isNotNull()).select(
+        *LINE_COLUMNS, "relation", F.trunc("invoice_date", "month").alias(MONTH)
     )
+    with unsorted_partitions(build.spark):
+        kept.write.partitionBy(*LINE_PARTITIONS).parquet(f"{tables.folder(run)}/{LINES}")
     counts = seen.get
     results = [(c.check_name, c.relation, c.detail, int(counts[f"n{i}"])) for i, c in enumerate(checks)]
     return [tables.part(run, t, f"{LINES}/relation={t}") for t in LINE_TABLES if counts[t]], results

@@ -9,12 +9,17 @@ of its own.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+# Partitions that one task writes side by side; rows of any further ones are sorted first.
+MOST_OPEN_FILES = 200
 
 
 class NoSharedFolderError(RuntimeError):
@@ -39,6 +44,25 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "marginkit", *parts])
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write the rows of many partitions as they come.
+
+    Otherwise each task sorts all its rows by partition first, which takes memory for whole
+    rows and spills once they do not fit. A value that the session sets is kept.
+    """
+    before = spark.conf.get(OPEN_FILES_CONF, None)
+    if int(before or 0) == 0:
+        spark.conf.set(OPEN_FILES_CONF, MOST_OPEN_FILES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(OPEN_FILES_CONF)
+        else:
+            spark.conf.set(OPEN_FILES_CONF, before)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the whole table at ``path`` with ``df`` (every partition)."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -9,6 +9,7 @@ from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +19,7 @@ from marginkit.policy import DEFAULT_POLICY
 from marginkit.schemas import raw_schema
 from marginkit.sources.feeds import MissingColumnsError, conform_sales_table, load_csv_feed, read_feeds
 from marginkit.sources.published import PublishedTables
+from marginkit.sources.storage import OPEN_FILES_CONF
 from marginkit.streaming.fact_stream import landed_sales_stream, read_stream_table, start_fact_stream
 from tests.compare import spark_rows
 from tests.feeds_builder import D, make_feeds, sale
@@ -211,6 +213,23 @@ def test_the_full_build_reads_the_sales_twice(spark, sf_dir, tmp_path):
     assert tasks.value == 2
 
 
+def test_lines_are_written_without_sorting_them_by_partition(spark, sf_dir, tmp_path):
+    open_files = spark.sparkContext.accumulator(0)
+    before = spark.conf.get(OPEN_FILES_CONF, None)
+    feeds = read_feeds(spark, sf_dir)
+
+    def watched(batches):
+        open_files.add(int(TaskContext.get().getLocalProperty(OPEN_FILES_CONF) or 0))
+        yield from batches
+
+    sales = feeds.raw_sales.coalesce(1).mapInArrow(watched, feeds.raw_sales.schema)
+    build = NetMarginBuild(feeds.with_sales(sales))
+    tables = PublishedTables(spark, str(tmp_path))
+    runs.write_lines(build, tables, tables.new_run())
+    assert open_files.value > 0
+    assert spark.conf.get(OPEN_FILES_CONF, None) == before
+
+
 def test_a_number_ends_where_its_text_ends(spark):
     sales = [sale(partNumber=text) for text in ("42", " 42 ", "42\n", "42\r\n", "4\n2")]
     found = NetMarginBuild(make_feeds(spark, sales)).stage_sales.collect()
