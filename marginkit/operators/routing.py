@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marginkit.functions.columns import margin_pct, money, trim_upper
 from marginkit.operators.lookups import dictionary_join
-from marginkit.operators.rebates import eligibility_column, rebate_amount_column
 from marginkit.policy import COMMERCIAL, DELIVERY, FINANCIAL, NO_MATCH, Policy
 from marginkit.schemas import (
     FACT_COLUMNS,
@@ -136,16 +135,18 @@ def financial_rows(financial: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def add_version_measures(lines: DataFrame, is_financial: Column, policy: Policy) -> DataFrame:
-    """Rebate, revenue, profit and margin of lines that appear once per version.
+def add_version_measures(lines: DataFrame, is_financial: Column) -> DataFrame:
+    """Rebate, revenue, profit and margin of rebated lines that appear once per version.
 
-    A commercial row earns no rebate: its rebate is 0 and its eligibility NULL,
-    so one revenue, profit and margin formula serves both versions (revenue plus
-    rebate, minus cost).
+    A commercial row earns no rebate: its rebate is 0, its eligibility and agreement
+    are NULL, so one revenue, profit and margin formula serves both versions (revenue
+    plus rebate, minus cost).
     """
-    rebated = lines.withColumn(
-        "rebate_eligible", F.when(is_financial, eligibility_column(policy))
-    ).withColumn("rebate_amount", rebate_amount_column())
+    of_rebate = ("rebate_agreement_number", "rebate_start_date", "rebate_end_date", "rebate_eligible")
+    rebated = lines.withColumns(
+        {name: F.when(is_financial, F.col(name)) for name in of_rebate}
+        | {"rebate_amount": F.when(is_financial, F.col("rebate_amount")).otherwise(money(F.lit(0)))}
+    )
     return (
         rebated.withColumn("revenue", money(F.col("revenue") + F.col("rebate_amount")))
         .withColumn("net_profit", money(F.col("revenue") - F.col("total_cost")))
@@ -156,11 +157,11 @@ def add_version_measures(lines: DataFrame, is_financial: Column, policy: Policy)
 
 
 def version_rows(lines: DataFrame, is_financial: Column, policy: Policy) -> DataFrame:
-    """Fact rows of both versions from costed lines that appear once per version.
+    """Fact rows of both versions from lines with the measures of their version.
 
     Each row is kept or dropped by its own version's margin bounds.
     """
-    kept = add_version_measures(lines, is_financial, policy).filter(within_bounds("net_margin_pct", policy))
+    kept = lines.filter(within_bounds("net_margin_pct", policy))
     return kept.select(
         *FACT_COLUMNS[:29],
         F.when(is_financial, F.lit(FINANCIAL)).otherwise(F.lit(COMMERCIAL)).alias("formula_version"),

@@ -17,9 +17,10 @@ Shape of the build::
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions.columns import z
@@ -106,6 +107,20 @@ REBATE_PRICES = "rebate_prices"
 LONG_HISTORY = 200
 
 
+def counted(df: DataFrame) -> DataFrame:
+    """``df`` with its rows counted as they pass.
+
+    Spark works out the columns before the count once, and compiles the steps before and
+    after it apart. Together, the steps of a line would be too long for the JVM to compile.
+    """
+    return df.observe(f"rows_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
+
+
+def is_further_term() -> Column:
+    """A line that is there once more for its second or a later agreement."""
+    return F.coalesce(F.col("_term") > 1, F.lit(False))
+
+
 class NetMarginBuild:
     """All relations of one build over a set of feeds under one policy."""
 
@@ -461,6 +476,12 @@ class NetMarginBuild:
             self._line_key("rebate_dictionary", key),
         )
 
+    @cached_property
+    def numbered_terms(self) -> DataFrame:
+        """The rebate dictionary, with the agreement rows of each reference numbered from 1."""
+        of_reference = Window.partitionBy("reference_id").orderBy("rebate_agreement_number")
+        return self.rebate_dictionary.withColumn("_term", F.row_number().over(of_reference))
+
     @cached_property
     def rebate_windows(self) -> DataFrame:
         """Each agreement window that can earn rebates, once."""
@@ -546,17 +567,17 @@ class NetMarginBuild:
     def net_margin_fact(self) -> DataFrame:
         """Both formula versions of every costed line, from a single pass over the lines.
 
-        Each line appears once per version, and only its financial row looks for
-        agreements. The result equals ``commercial_rows`` union ``financial_rows``
+        Lines meet their agreements before they are split into versions, so that each
+        goes through the joins once. The result equals ``commercial_rows`` union ``financial_rows``
         as a bag, without reading the sales twice.
         """
-        versions = self._priced(self.costed, for_rebates=True).withColumn(
-            "_is_financial", F.explode(F.array(F.lit(False), F.lit(True)))
-        )
-        reference = F.when(F.col("_is_financial"), F.col("reference_id"))
-        return routing.version_rows(
-            self._with_terms(versions, reference), F.col("_is_financial"), self.policy
-        )
+        lines = self._priced(self._enriched(counted(self.costable_sales)), for_rebates=True)
+        costed = measures.add_measures(counted(self._with_terms(lines, terms=self.numbered_terms)))
+        costed = counted(rebates.add_rebate(costed, self.policy))
+        versions = F.when(is_further_term(), F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))
+        split = costed.withColumn("_is_financial", F.explode(versions))
+        measured = counted(routing.add_version_measures(split, F.col("_is_financial")))
+        return routing.version_rows(measured, F.col("_is_financial"), self.policy)
 
     @cached_property
     def net_margin_fact_by_union(self) -> DataFrame:
@@ -572,21 +593,22 @@ class NetMarginBuild:
         names the table that takes the row; it is NULL for a version out of bounds.
         """
         supplier = F.when(~routing.is_orphan(), F.col("clean_supplier"))
-        costed = measures.add_measures(self._enriched(self.resolve_warehouse, supplier))
-        lines = self._priced(costed, for_rebates=True)
-        lines = lines.withColumn("quarantine_reason", routing.quarantine_reason("net_margin_pct", self.policy))
+        lines = self._priced(self._enriched(counted(self.resolve_warehouse), supplier), for_rebates=True)
+        reference = F.when(~routing.is_orphan(), F.col("reference_id"))
+        costed = measures.add_measures(counted(self._with_terms(lines, reference, self.numbered_terms)))
+        costed = costed.withColumn("quarantine_reason", routing.quarantine_reason("net_margin_pct", self.policy))
+        costed = counted(rebates.add_rebate(costed, self.policy))
         held = F.col("quarantine_reason").isNotNull() & ~routing.is_delivery()
         versions = [F.lit(COMMERCIAL), F.lit(FINANCIAL)]
         ways = (
             F.when(routing.is_orphan(), F.array(F.lit(ORPHANS)))
+            .when(is_further_term(), F.array(F.lit(FINANCIAL)))
             .when(held, F.array(*versions, F.lit(SUSPICIOUS)))
             .otherwise(F.array(*versions))
         )
-        split = lines.withColumns({"outcome": F.explode(ways), "commercial_margin_pct": F.col("net_margin_pct")})
+        split = costed.withColumns({"outcome": F.explode(ways), "commercial_margin_pct": F.col("net_margin_pct")})
         is_financial = F.col("outcome") == FINANCIAL
-        measured = routing.add_version_measures(
-            self._with_terms(split, F.when(is_financial, F.col("reference_id"))), is_financial, self.policy
-        )
+        measured = routing.add_version_measures(split, is_financial)
         is_version = F.col("outcome").isin(*FORMULA_VERSIONS)
         kept = F.when(routing.within_bounds("net_margin_pct", self.policy), F.lit("net_margin_fact"))
         return measured.withColumns(

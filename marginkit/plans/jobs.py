@@ -286,7 +286,14 @@ def version_totals(spark, feeds_dir):
 
 
 def fact_listing(spark, feeds_dir):
-    return reports.fact_listing(_build(spark, feeds_dir).net_margin_fact)
+    """The sorted fact, from sales dealt out by order number before they are costed.
+
+    So each line is costed once. To sort the finished fact, Spark would build it twice: first to
+    see which order numbers there are. Where a lookup is too large to broadcast, it still does.
+    """
+    feeds = feed_io.read_feeds(spark, feeds_dir)
+    by_order = feeds.with_sales(feeds.raw_sales.repartitionByRange("orderNumber"))
+    return reports.fact_listing(NetMarginBuild(by_order).net_margin_fact)
 
 
 def margin_by_supplier_month(spark, feeds_dir):

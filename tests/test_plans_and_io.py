@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import tempfile
 from collections import Counter
 from contextlib import redirect_stdout
@@ -40,6 +41,28 @@ def test_fact_plan_is_one_pass_without_python_or_nested_loops(spark, sf_dir):
     assert "PushedFilters: [IsNotNull(status), In(lineCategory" in plan
 
 
+def test_the_listing_deals_out_the_sales_and_not_the_costed_lines(spark, sf_dir):
+    listing = jobs.fact_listing(spark, sf_dir)
+    ranges = [line for line in physical_plan(listing).splitlines() if "rangepartitioning" in line]
+    assert ranges and all("orderNumber" in line and "formula_version" not in line for line in ranges)
+    rows = [(row["order_number"] or "", row["formula_version"]) for row in listing.collect()]
+    assert rows == sorted(rows) and len(rows) == NetMarginBuild(read_feeds(spark, sf_dir)).net_margin_fact.count()
+
+
+def test_the_steps_of_a_line_are_short_enough_to_compile(spark, sf_dir):
+    build = NetMarginBuild(read_feeds(spark, sf_dir))
+    build.size_lookups()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for lines in (build.net_margin_fact, build.outcomes):
+            with redirect_stdout(io.StringIO()) as code:
+                lines.explain("codegen")
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_lookups_are_broadcast_only_below_the_checked_bound(spark, sf_dir):
     feeds = read_feeds(spark, sf_dir)
     small = physical_plan(NetMarginBuild(feeds).shipping_costs)
