@@ -110,7 +110,7 @@ def write_lines(build: NetMarginBuild, tables: PublishedTables, run: str) -> tup
         *LINE_COLUMNS, "relation", F.trunc("invoice_date", "month").alias(MONTH)
     )
     with unsorted_partitions(build.spark):
-        kept.write.partitionBy(*LINE_PARTITIONS).parquet(f"{tables.folder(run)}/{LINES}")
+        kept.write.partitionBy(*LINE_PARTITIONS).option("compression", "zstd").parquet(f"{tables.folder(run)}/{LINES}")
     counts = seen.get
     results = [(c.check_name, c.relation, c.detail, int(counts[f"n{i}"])) for i, c in enumerate(checks)]
     return [tables.part(run, t, f"{LINES}/relation={t}") for t in LINE_TABLES if counts[t]], results

@@ -96,6 +96,16 @@ def test_lines_are_not_shuffled_for_prices_that_no_rebate_needs(spark, sf_dir, p
     assert any(row["rebate_amount"] for row in plain.net_margin_fact.select("rebate_amount").collect())
 
 
+def test_lines_meet_large_rebate_terms_once_and_not_once_per_version(spark, sf_dir):
+    feeds = read_feeds(spark, sf_dir)
+    plain = NetMarginBuild(feeds)
+    bounded = NetMarginBuild(feeds, lookup_rows={**plain.size_lookups(), "rebate_dictionary": plain.broadcast_rows + 1})
+    for lines in (bounded.net_margin_fact, bounded.outcomes):
+        logical = lines._jdf.queryExecution().optimizedPlan().toString()
+        assert logical.index("Generate explode") < logical.index("_reference_id")
+    assert Counter(spark_rows(bounded.net_margin_fact)) == Counter(spark_rows(plain.net_margin_fact))
+
+
 def test_sales_table_contract(spark, sf_dir):
     raw = spark.read.parquet(os.path.join(sf_dir, "raw_sales.parquet"))
     conformed = conform_sales_table(raw)
