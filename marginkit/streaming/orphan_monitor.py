@@ -10,7 +10,10 @@ spelling, bounded by the number of distinct spellings).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marginkit.operators.reports import orphan_supplier_report
@@ -19,6 +22,8 @@ from marginkit.policy import DEFAULT_POLICY, Policy
 from marginkit.sources.feeds import RawFeeds
 from marginkit.sources.storage import replace_table
 
+PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+
 
 def orphan_summary_stream(
     lookups: RawFeeds, sales_stream: DataFrame, policy: Policy = DEFAULT_POLICY
@@ -28,6 +33,21 @@ def orphan_summary_stream(
     return orphan_supplier_report(build.orphan_quarantine)
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Let a stream started here keep its state in no more partitions than there are cores.
+
+    Each batch saves every partition, also the empty ones, and the state is one row per
+    spelling. A stream that has a checkpoint keeps the number it began with.
+    """
+    before = spark.conf.get(PARTITIONS_CONF)
+    spark.conf.set(PARTITIONS_CONF, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS_CONF, before)
+
+
 def start_orphan_monitor(
     lookups: RawFeeds,
     sales_stream: DataFrame,
@@ -49,4 +69,5 @@ def start_orphan_monitor(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with small_state(summary.sparkSession):
+        return writer.start()

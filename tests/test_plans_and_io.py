@@ -22,6 +22,7 @@ from marginkit.sources.feeds import MissingColumnsError, conform_sales_table, lo
 from marginkit.sources.published import PublishedTables
 from marginkit.sources.storage import OPEN_FILES_CONF
 from marginkit.streaming.fact_stream import landed_sales_stream, read_stream_table, start_fact_stream
+from marginkit.streaming.orphan_monitor import PARTITIONS_CONF, start_orphan_monitor
 from tests.compare import spark_rows
 from tests.feeds_builder import D, make_feeds, sale
 
@@ -197,6 +198,18 @@ def test_the_stream_keeps_the_fact_and_both_quarantines(spark, sf_dir, tmp_path)
         assert Counter(spark_rows(read_stream_table(spark, places[1], table, built.schema))) == Counter(spark_rows(built))
 
 
+def test_the_orphan_monitor_keeps_no_more_state_partitions_than_cores(spark, sf_dir, tmp_path):
+    feeds, before = read_feeds(spark, sf_dir), spark.conf.get(PARTITIONS_CONF)
+    places = [str(tmp_path / name) for name in ("landing", "summary", "checkpoint")]
+    feeds.raw_sales.write.parquet(places[0])
+    query = start_orphan_monitor(feeds, landed_sales_stream(spark, places[0]), *places[1:], available_now=True)
+    query.awaitTermination()
+    kept = [name for name in os.listdir(tmp_path / "checkpoint" / "state" / "0") if name.isdigit()]
+    assert len(kept) == spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get(PARTITIONS_CONF) == before
+    assert Counter(spark_rows(spark.read.parquet(places[1]))) == Counter(spark_rows(jobs.orphan_supplier_report(spark, sf_dir)))
+
+
 def test_full_build_publishes_fact_quarantines_and_checks(spark, sf_dir, tmp_path):
     root = str(tmp_path / "build")
     result = runs.run_full_build(read_feeds(spark, sf_dir), root)
